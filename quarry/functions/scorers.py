@@ -11,6 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _settled(linear: Column) -> Column:
+    """Round a linear predictor to 1e-10 so that inputs whose terms sum to the same
+    value score bit-for-bit alike; ranking ties then fall to the tie-break column."""
+    return F.round(linear, 10)
+
+
 def price_formula(liv_coef: float = 0.0004, intercept: float = 11.0, qual_coef: float = 0.1,
                   garage_coef: float = 0.05, garage_cap: float = 3.0):
     """exp(intercept + liv_coef * gr_liv_area + qual_coef * overall_qual
@@ -20,7 +26,7 @@ def price_formula(liv_coef: float = 0.0004, intercept: float = 11.0, qual_coef:
         liv = F.coalesce(cols["gr_liv_area"].cast("double"), F.lit(0.0))
         qual = F.coalesce(cols["overall_qual"].cast("double"), F.lit(0.0))
         cars = F.least(F.coalesce(cols["garage_cars"].cast("double"), F.lit(0.0)), F.lit(garage_cap))
-        return F.exp(F.lit(intercept) + F.lit(liv_coef) * liv + F.lit(qual_coef) * qual + F.lit(garage_coef) * cars)
+        return F.exp(_settled(F.lit(intercept) + F.lit(liv_coef) * liv + F.lit(qual_coef) * qual + F.lit(garage_coef) * cars))
 
     score.inputs = ("gr_liv_area", "overall_qual", "garage_cars")
     return score
@@ -32,7 +38,7 @@ def second_price_formula():
     def score(cols: dict[str, Column]) -> Column:
         liv = F.coalesce(cols["gr_liv_area"].cast("double"), F.lit(0.0))
         qual = F.coalesce(cols["overall_qual"].cast("double"), F.lit(0.0))
-        return F.exp(F.lit(11.5) + F.lit(0.00045) * liv + F.lit(0.08) * qual)
+        return F.exp(_settled(F.lit(11.5) + F.lit(0.00045) * liv + F.lit(0.08) * qual))
 
     score.inputs = ("gr_liv_area", "overall_qual")
     return score

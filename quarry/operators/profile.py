@@ -3,6 +3,7 @@ aggregate passes with map-side partial aggregation."""
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,41 +123,25 @@ def column_modes(df: DataFrame, cols: list[str], by: list[str] = ()) -> DataFram
 
 
 def pairwise_correlations(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r and pairwise-complete n for every pair (a before b), in one aggregate pass.
-    r is null when n < 2 or either column is constant over the pair's rows."""
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    if not pairs:
-        return df.sparkSession.createDataFrame([], "col_a string, col_b string, n long, r double")
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs.append(F.count_if(xa.isNotNull() & xb.isNotNull()).alias(f"n{i}"))
-        aggs.append(F.corr(xa, xb).alias(f"r{i}"))
-    row = df.agg(*aggs)
-    items = F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.lit(i).alias("ord"),
-                 F.col(f"n{i}").cast("long").alias("n"), F.col(f"r{i}").alias("r"))
-        for i, (a, b) in enumerate(pairs)
-    ])
-    out = row.select(F.explode(items).alias("_p")).select("_p.*")
-    r = F.when((F.col("n") >= 2) & ~F.isnan("r"), F.col("r"))
-    return out.select("col_a", "col_b", "ord", "n", r.alias("r"))
+    """Pearson r and pairwise-complete n for every pair (a before b), from one pass of
+    masked partial moments. r is null when n < 2 or a column is constant on the pair's rows."""
+    from quarry.operators.decompose import pairwise_moments, pairwise_pearson
+
+    n, r = pairwise_pearson(pairwise_moments(df, cols))
+    rows = [(a, b, k, int(n[i, j]), None if np.isnan(r[i, j]) else float(r[i, j]))
+            for k, (i, j) in enumerate((i, j) for i in range(len(cols)) for j in range(i + 1, len(cols)))
+            for a, b in [(cols[i], cols[j])]]
+    return df.sparkSession.createDataFrame(rows, "col_a string, col_b string, ord int, n long, r double")
 
 
 def correlations_with(df: DataFrame, cols: list[str], target: str) -> DataFrame:
     """Pearson r of each column with one target, pairwise complete."""
-    aggs = []
-    t = F.col(target).cast("double")
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs.append(F.count_if(x.isNotNull() & t.isNotNull()).alias(f"n{i}"))
-        aggs.append(F.corr(x, t).alias(f"r{i}"))
-    row = df.agg(*aggs)
-    items = F.array(*[F.struct(F.lit(c).alias("column"), F.lit(i).alias("ord"),
-                               F.col(f"n{i}").cast("long").alias("n"), F.col(f"r{i}").alias("r"))
-                      for i, c in enumerate(cols)])
-    out = row.select(F.explode(items).alias("_p")).select("_p.*")
-    return out.withColumn("r", F.when((F.col("n") >= 2) & ~F.isnan("r"), F.col("r")))
+    from quarry.operators.decompose import pairwise_moments, pairwise_pearson
+
+    n, r = pairwise_pearson(pairwise_moments(df, cols + [target]))
+    t = len(cols)
+    rows = [(c, i, int(n[i, t]), None if np.isnan(r[i, t]) else float(r[i, t])) for i, c in enumerate(cols)]
+    return df.sparkSession.createDataFrame(rows, "column string, ord int, n long, r double")
 
 
 def column_profile(df: DataFrame) -> DataFrame:
