@@ -15,12 +15,9 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY_SEP = "\u001f"
-
+from quarry.functions.text import clean_item
 
-def clean_item(c: Column) -> Column:
-    """Item names compare trimmed and lower-cased."""
-    return F.lower(F.trim(c))
+KEY_SEP = "\u001f"
 
 
 def baskets(df: DataFrame, entity: str, item: str) -> DataFrame:

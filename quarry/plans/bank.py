@@ -12,6 +12,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import clean_item
 from quarry.operators import baskets
 from quarry.operators.ordering import with_position
 from quarry.session import scratch_path
@@ -39,7 +40,7 @@ def visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact repeats once, rows without a visit skipped, service cleaned."""
     return (visits(spark, data_dir).dropDuplicates().where(F.col("visit").isNotNull())
-            .select("account", baskets.clean_item(F.col("service")).alias("service"), "visit"))
+            .select("account", clean_item(F.col("service")).alias("service"), "visit"))
 
 
 def account_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +181,7 @@ VISIT_LAST_COUNTER_SQL = (
 
 def account_service_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per account with a 0/1 column per service of the product range."""
-    v = visits(spark, data_dir).select("account", baskets.clean_item(F.col("service")).alias("service"))
+    v = visits(spark, data_dir).select("account", clean_item(F.col("service")).alias("service"))
     wide = v.groupBy("account").pivot("service", SERVICES).agg(F.max(F.lit(1)))
     return wide.select("account", *[F.coalesce(F.col(s), F.lit(0)).cast("int").alias(s) for s in SERVICES])
 

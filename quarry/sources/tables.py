@@ -51,3 +51,18 @@ def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
 
 def string_columns(df: DataFrame, exclude: tuple[str, ...] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.simpleString() == "string" and f.name not in exclude]
+
+
+# Declared schemas of the delivered feeds: ingest reads with these, never an inferred one.
+LOAN_SCHEMA = (
+    "id bigint, updated_ts timestamp, loaded_ts timestamp, bad_loan int, loan_amnt double, term_length double, "
+    "int_rate double, emp_length double, annual_inc double, dti double, delinq_2yrs double, revol_util double, "
+    "total_acc double, longest_credit_length double, home_ownership string, purpose string, addr_state string, "
+    "verification_status string, emp_title string")
+PAYMENT_SCHEMA = "payment_id bigint, loan_id bigint, paid_ts timestamp, loaded_ts timestamp, amount string, channel string"
+
+
+def feed_path(data_dir: str, name: str) -> str:
+    """A glob naming exactly `<name>.parquet`, so that a table delivered as one file
+    (not a folder) can also be read as a stream; a folder is listed as usual."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
