@@ -144,6 +144,31 @@ def pca_scores(df: DataFrame, cols: list[str], k: int, key: str, prefix: str = "
     return out, vals, vecs, g
 
 
+def project_rows(df: DataFrame, cols: list[str], matrix: np.ndarray, key: str, prefix: str,
+                 shift: np.ndarray | None = None, fill_zero: bool = True) -> DataFrame:
+    """(key, prefix1..k) = (x - shift) @ matrix per row, as one NumPy product per
+    Arrow batch; a wide projection stays one matrix multiply instead of a very
+    long column expression."""
+    d, k = matrix.shape
+    sh = np.zeros(d) if shift is None else np.asarray(shift, dtype=float)
+    key_type = df.schema[key].dataType.simpleString()
+    x = df.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
+
+    def run(batches):
+        for pdf in batches:
+            v = pdf[cols].to_numpy(dtype=float)
+            if fill_zero:
+                v = np.nan_to_num(v, nan=0.0)
+            z = (v - sh) @ matrix
+            out = pd.DataFrame({key: pdf[key]})
+            for i in range(k):
+                out[f"{prefix}{i + 1}"] = z[:, i]
+            yield out
+
+    schema = f"`{key}` {key_type}, " + ", ".join(f"`{prefix}{i + 1}` double" for i in range(k))
+    return x.mapInPandas(run, schema)
+
+
 def uncentred_projection(df: DataFrame, cols: list[str], k: int, key: str, prefix: str) -> DataFrame:
     """x . v_k for the top right singular vectors of the raw matrix (nulls as 0)."""
     g = gram(df, cols, center=False, fill_zero=True)
@@ -156,8 +181,7 @@ def uncentred_projection(df: DataFrame, cols: list[str], k: int, key: str, prefi
         j = int(np.argmax(np.abs(vecs[:, i])))
         if vecs[j, i] < 0:
             vecs[:, i] = -vecs[:, i]
-    filled = df.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-    return filled.select(key, *[projection(cols, vecs[:, i]).alias(f"{prefix}{i + 1}") for i in range(k)])
+    return project_rows(df, cols, vecs[:, :k], key, prefix)
 
 
 def random_projection(df: DataFrame, cols: list[str], k: int, key: str, seed: int = 42, kind: str = "gaussian",
@@ -174,5 +198,4 @@ def random_projection(df: DataFrame, cols: list[str], k: int, key: str, seed: in
         m = np.where(u < 1 / (2 * s), 1.0, np.where(u < 1 / s, -1.0, 0.0)) * np.sqrt(s / k)
     else:
         raise ValueError(kind)
-    filled = df.select(key, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-    return filled.select(key, *[projection(cols, m[:, i]).alias(f"{prefix}{i + 1}") for i in range(k)])
+    return project_rows(df, cols, m, key, prefix)

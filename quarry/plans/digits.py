@@ -12,6 +12,7 @@ import logging
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -211,8 +212,9 @@ def digit_network_classify(spark: SparkSession, data_dir: str, hidden: int = 64,
     # Pixel positions that vary over the training images (one aggregate pass).
     spread = train.select(F.posexplode("pixels").alias("i", "v")).groupBy("i").agg((F.max("v") > F.min("v")).alias("varies"))
     used = sorted(r["i"] for r in spread.where("varies").collect())
-    pick = F.array(*[F.col("pixels")[i].cast("double") / F.lit(255.0) for i in used])
-    data = imgs.select("image_id", "split", F.col("label").cast("double").alias("label"), array_to_vector(pick).alias("features"))
+    full = imgs.select("image_id", "split", F.col("label").cast("double").alias("label"),
+                       array_to_vector(scaled(F.col("pixels"))).alias("_all"))
+    data = VectorSlicer(inputCol="_all", outputCol="features", indices=used).transform(full)
     mlp = MultilayerPerceptronClassifier(layers=[len(used), hidden, 10], maxIter=150, seed=SPLIT_SEED, blockSize=128)
     model = mlp.fit(data.where(F.col("split") == "train"))
     scored = model.transform(data)
