@@ -199,3 +199,55 @@ def random_projection(df: DataFrame, cols: list[str], k: int, key: str, seed: in
     else:
         raise ValueError(kind)
     return project_rows(df, cols, m, key, prefix)
+
+
+def fast_ica(df: DataFrame, cols: list[str], k: int, seed: int = 0, max_iter: int = 100,
+             tol: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
+    """Symmetric FastICA (tanh contrast) on mean-filled rows.
+
+    Whitening comes from the covariance Gram; each fixed-point iteration is one
+    pass in which every task sums Z'g(ZW') and g'(ZW') over its rows, so only
+    d x k statistics reach the driver. Returns (matrix, shift) such that the
+    component scores are (x - shift) @ matrix.
+    """
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    fill = {c: float(means[c]) if means[c] is not None else 0.0 for c in cols}
+    filled = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(fill[c])).alias(c) for c in cols])
+    g = gram(filled, cols)
+    vals, vecs = np.linalg.eigh(g.cov(ddof=0))
+    order = np.argsort(vals)[::-1][:k]
+    white = vecs[:, order] / np.sqrt(np.maximum(vals[order], 1e-12))      # d x k
+    rng = np.random.default_rng(seed)
+    w = rng.normal(size=(k, k))
+
+    def decorrelate(m: np.ndarray) -> np.ndarray:
+        s, u = np.linalg.eigh(m @ m.T)
+        return u @ np.diag(1.0 / np.sqrt(np.maximum(s, 1e-12))) @ u.T @ m
+
+    w = decorrelate(w)
+    shift = g.mean
+    for _ in range(max_iter):
+        cur = w.copy()
+
+        def stats(batches, cur=cur):
+            acc = np.zeros(k * k + k + 1)
+            for pdf in batches:
+                z = (pdf[cols].to_numpy(dtype=float) - shift) @ white
+                gs = np.tanh(z @ cur.T)
+                acc[:k * k] += (gs.T @ z).ravel()
+                acc[k * k:k * k + k] += (1 - gs ** 2).sum(axis=0)
+                acc[-1] += len(z)
+            yield pd.DataFrame({"i": np.arange(len(acc), dtype=np.int64), "v": acc})
+
+        rows = filled.mapInPandas(stats, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()
+        acc = np.zeros(k * k + k + 1)
+        for r in rows:
+            acc[r["i"]] = r["v"]
+        n = acc[-1]
+        new = acc[:k * k].reshape(k, k) / n - np.diag(acc[k * k:k * k + k] / n) @ cur
+        new = decorrelate(new)
+        done = np.max(np.abs(np.abs(np.einsum("ij,ij->i", new, cur)) - 1)) < tol
+        w = new
+        if done:
+            break
+    return white @ w.T, shift

@@ -62,3 +62,11 @@ def test_tree_imputation_keeps_present_values(spark, mid_dir):
         lo, hi = cur.agg(F.min(c), F.max(c)).first()
         assert got.where(F.col(c).isNull()).count() == 0
         assert got.where((F.col(c) < lo) | (F.col(c) > hi)).count() == 0
+
+
+def test_ica_scores_are_white_and_non_gaussian(spark, mid_dir):
+    got = loan_models.ica_components(spark, mid_dir).toPandas()
+    z = got[["ic_1", "ic_2", "ic_3"]].to_numpy()
+    np.testing.assert_allclose(np.cov(z, rowvar=False, ddof=0), np.eye(3), atol=1e-6)
+    kurt = ((z - z.mean(0)) ** 4).mean(0) - 3
+    assert np.all(np.abs(kurt) > 0.05)
