@@ -251,3 +251,45 @@ def fast_ica(df: DataFrame, cols: list[str], k: int, seed: int = 0, max_iter: in
         if done:
             break
     return white @ w.T, shift
+
+
+def low_rank_l2_l1(df: DataFrame, cols: list[str], k: int, row_l2: float = 1.0, col_l1: float = 0.01,
+                   iters: int = 20, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Fit X ~ A B (X: rows x m, nulls as 0) with loss ||X - AB||^2 + row_l2 ||A||^2 + col_l1 |B|_1
+    by alternating minimisation; return (P, B) where a row's embedding is x @ P (m x k)
+    and B (k x m) holds the column factors.
+
+    Given B, every row's factors have the closed ridge form a = x B'(BB' + row_l2 I)^-1 = x P.
+    Given A, each column of B is a lasso on A'A and A'x_j; both are summed from
+    per-task partials in one pass, so only k x m statistics reach the driver.
+    """
+    from quarry.operators.linear import coordinate_descent
+
+    m = len(cols)
+    rng = np.random.default_rng(seed)
+    b = np.abs(rng.normal(scale=0.1, size=(k, m)))
+    x = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
+    p = b.T @ np.linalg.inv(b @ b.T + row_l2 * np.eye(k))
+    for _ in range(iters):
+        proj = p.copy()
+
+        def partial(batches, proj=proj):
+            acc = np.zeros(k * k + k * m + 1)
+            for pdf in batches:
+                v = pdf[cols].to_numpy(dtype=float)
+                a = v @ proj
+                acc[:k * k] += (a.T @ a).ravel()
+                acc[k * k:k * k + k * m] += (a.T @ v).ravel()
+                acc[-1] += len(v)
+            yield pd.DataFrame({"i": np.arange(len(acc), dtype=np.int64), "v": acc})
+
+        rows = x.mapInPandas(partial, "i long, v double").groupBy("i").agg(F.sum("v").alias("v")).collect()
+        acc = np.zeros(k * k + k * m + 1)
+        for r in rows:
+            acc[r["i"]] = r["v"]
+        ata = acc[:k * k].reshape(k, k)
+        atx = acc[k * k:k * k + k * m].reshape(k, m)
+        n = max(acc[-1], 1.0)
+        b = np.column_stack([coordinate_descent(ata, atx[:, j], n, col_l1, 1.0, start=b[:, j]) for j in range(m)])
+        p = b.T @ np.linalg.inv(b @ b.T + row_l2 * np.eye(k))
+    return p, b

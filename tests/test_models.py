@@ -70,3 +70,17 @@ def test_ica_scores_are_white_and_non_gaussian(spark, mid_dir):
     np.testing.assert_allclose(np.cov(z, rowvar=False, ddof=0), np.eye(3), atol=1e-6)
     kurt = ((z - z.mean(0)) ** 4).mean(0) - 3
     assert np.all(np.abs(kurt) > 0.05)
+
+
+def test_low_rank_model_reconstructs_a_rank_two_matrix(spark):
+    from quarry.operators import decompose
+
+    # Made-up data for the test: an exactly rank-2 non-negative matrix.
+    rng = np.random.default_rng(4)
+    a = rng.random((400, 2))
+    b = rng.random((2, 6))
+    x = a @ b
+    df = spark.createDataFrame([tuple(float(v) for v in row) for row in x], ", ".join(f"c{j} double" for j in range(6)))
+    p, fitted_b = decompose.low_rank_l2_l1(df, [f"c{j}" for j in range(6)], 2, row_l2=1e-3, col_l1=1e-6, iters=60)
+    rel = np.linalg.norm(x - (x @ p) @ fitted_b) / np.linalg.norm(x)
+    assert rel < 0.05
