@@ -14,11 +14,12 @@ import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import images
 from quarry.functions.keyed import keyed_split
+from quarry.operators import network
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -223,3 +224,39 @@ def digit_network_classify(spark: SparkSession, data_dir: str, hidden: int = 64,
     result.where(F.col("split") == "valid").groupBy(F.col("label").cast("int").alias("label"), "pred").count() \
         .write.mode("overwrite").parquet(f"{out}/valid_confusion")
     return result.drop("label")
+
+
+# ---------------------------------------------------------------- autoencoder
+
+AUTOENCODER_WIDTHS = [250, 50, 2, 50, 250]
+
+
+def _autoencoder(spark: SparkSession, data_dir: str, rounds: int = 8, seed: int = 13):
+    imgs = whole_images(spark, data_dir).select("image_id", "label", scaled(F.col("pixels")).alias("x")).checkpoint()
+    model = network.train_autoencoder(imgs, "x", N_PIXELS, AUTOENCODER_WIDTHS, rounds=rounds, epochs=3, lr=0.002, seed=seed)
+    return imgs, model
+
+
+def deep_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-dimensional codes of the scaled images: the activation of the 2-unit middle
+    layer of an autoencoder (widths 250, 50, 2, 50, 250) trained on all whole images."""
+    imgs, model = _autoencoder(spark, data_dir)
+    return network.encode_array(imgs, model, "x", "code", layer=3).select("image_id", "label", "code")
+
+
+def digit_autoencoder_anomalies(spark: SparkSession, data_dir: str, per_label: int = 10,
+                                out_dir: str | None = None) -> DataFrame:
+    """Per label, the images the autoencoder reconstructs worst (mean squared pixel
+    error), ties by image_id; the fitted weights are saved under `out_dir`."""
+    imgs, model = _autoencoder(spark, data_dir)
+    path = (out_dir or scratch_path(spark, "digit-autoencoder")).rstrip("/")
+    weights = [(i, j, w.ravel().tolist(), b.tolist()) for i, (w, b) in enumerate(model.layers) for j in [w.shape[1]]]
+    spark.createDataFrame(weights, "layer int, width int, weights array<double>, bias array<double>") \
+        .coalesce(1).write.mode("overwrite").parquet(path)
+    rec = network.encode_array(imgs.where(F.col("label").isNotNull()), model, "x", "_hat")
+    mse = F.aggregate(F.zip_with("x", "_hat", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v) / F.lit(N_PIXELS)
+    scored = rec.select("label", "image_id", mse.alias("mse"))
+    w = Window.partitionBy("label").orderBy(F.col("mse").desc(), F.col("image_id").asc())
+    # Top-k per label via a window over each label's rows, after a per-label cut.
+    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_label) \
+        .select("label", "rank", "image_id", "mse")

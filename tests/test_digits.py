@@ -52,3 +52,13 @@ def test_augment_makes_six_rows_per_labelled_digit(spark, small_dir):
     n = digits.whole_images(spark, small_dir).where(F.col("label").isNotNull()).count()
     assert got.count() == 6 * n
     assert got.groupBy("image_id").count().where("count != 6").count() == 0
+
+
+def test_autoencoder_outputs(spark, small_dir):
+    codes = digits.deep_features(spark, small_dir).toPandas()
+    assert len(codes) == digits.whole_images(spark, small_dir).count()
+    assert all(len(c) == 2 and np.all(np.abs(c) <= 1) for c in codes["code"])
+    worst = digits.digit_autoencoder_anomalies(spark, small_dir).toPandas()
+    assert worst["mse"].between(0, 1).all()
+    per = worst.groupby("label")["rank"].apply(list)
+    assert all(r == list(range(1, len(r) + 1)) and len(r) <= 10 for r in per)
