@@ -37,7 +37,8 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(vocabulary)
         for batch in batches:
-            for part in slices(batch, n_bytes=1 << 24):
+            for rows in slices(batch.column("text"), n_bytes=1 << 24):
+                part = batch.slice(rows.start, rows.stop - rows.start)
                 ids, offsets = tokenizer.encode(part.column("text"))
                 ids = np.insert(ids, offsets[1:], end_id)
                 offsets = offsets + np.arange(len(offsets))

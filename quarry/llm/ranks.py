@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from math import isqrt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 20_000
-
-
 def ranked(rows: DataFrame, groups: list[str], place: Column, order: list[str], n_rows: int, name: str) -> DataFrame:
     """Add the 0-based rank of each row within `groups` by `order`, and the group's size.
 
     `place` is in [0, 1), rises with `order` and is spread evenly, so ranges of it hold
-    about the same number of the `n_rows` rows. Each range is ordered by itself, and the count of
+    about the same number of the `n_rows` rows. There are as many ranges as a range has
+    rows, so neither the ranges nor their counts grow beyond a task. Each range is ordered by itself, and the count of
     the ranges before it is added; even one group with all rows uses many tasks.
     """
-    n_ranges = max(1, n_rows // ROWS_PER_RANGE)
+    n_ranges = max(1, isqrt(n_rows))
     rows = rows.withColumn("_range", F.floor(place * n_ranges).cast("int"))
     by_group = Window.partitionBy(*groups)
     before = by_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

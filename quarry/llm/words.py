@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
@@ -38,25 +41,24 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", n_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about `n_bytes` of text each, so that arrays over
-    its bytes stay small; a longer text is a run of its own."""
-    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+def slices(texts: pa.Array, n_bytes: int = 1 << 22) -> Iterator[slice]:
+    """Runs of rows with about `n_bytes` of text each, so that arrays over their bytes stay
+    small; a longer text is a run of its own."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     run = np.cumsum(sizes, dtype=np.int64) // n_bytes
-    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
-    for a, b in zip(cuts, cuts[1:]):
-        if b > a:
-            yield batch.slice(a, b - a)
+    cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word of every text in order, and the offsets of the texts
-    in them (one more than there are texts). A-Z count as a-z; null has no words."""
+    in them (one more than there are texts). A-Z count as a-z if `fold`; null has no words."""
     texts = pc.fill_null(texts, "")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     if not len(texts) or offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    data = _LOWER[np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]]
+    data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    data = _LOWER[data] if fold else data
     offsets = offsets - offsets[0]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
@@ -70,9 +72,39 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np
     return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets)
 
 
-def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """The hash of every `n` consecutive hashes."""
-    out = np.zeros(max(0, len(words) - n + 1), np.uint64)
-    for i in range(n if len(out) else 0):
-        out = mix(out + words[i:i + len(out)] + np.uint64(i + 1))
-    return out
+def run_hashes(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every `n` consecutive words of each text, and the offsets of the texts in
+    them. A text of fewer words, but not none, has one run: all of its words."""
+    sizes = np.diff(offsets)
+    counts = np.where(sizes >= n, sizes - n + 1, sizes > 0)
+    ends = np.cumsum(counts)
+    first = np.repeat(offsets[:-1] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+    length = np.repeat(np.minimum(sizes, n), counts)
+    out = np.zeros(len(first), np.uint64)
+    for i in range(n):
+        step = mix(out + words[np.minimum(first + i, len(words) - 1)] + np.uint64(i + 1)) if len(first) else out
+        out = np.where(i < length, step, out)
+    return out, np.concatenate([[0], ends])
+
+
+def map_texts(docs: DataFrame, fields: str, make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
+              text: str = "text", n_bytes: int = 1 << 22) -> DataFrame:
+    """Each row of `docs` as a struct `row`, with new columns `fields` computed from its column
+    or inner field `text`.
+
+    `make` is called once a task; what it returns turns a column of whole texts into the
+    new columns. The struct keeps the new names apart from those of `docs`.
+    """
+    kinds = T.StructType([T.StructField("row", docs.schema), *T._parse_datatype_string(fields).fields])
+    names = kinds.fieldNames()
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = make()
+        for batch in batches:
+            texts = batch.column("row")
+            for name in text.split("."):
+                texts = texts.field(name)
+            for part in slices(texts, n_bytes):
+                yield pa.RecordBatch.from_arrays([batch.column("row")[part], *compute(texts[part])], names)
+
+    return docs.select(F.struct(*docs.columns).alias("row")).mapInArrow(rows, kinds)

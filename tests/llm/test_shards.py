@@ -1,11 +1,9 @@
 from collections import Counter
 
-from quarry.llm import ranks
 from quarry.llm.shards import assign_shards
 
 
-def test_shards_are_even_and_match_the_mixture(spark, monkeypatch):
-    monkeypatch.setattr(ranks, "ROWS_PER_RANGE", 50)
+def test_shards_are_even_and_match_the_mixture(spark):
     rows = [(i, "hot" if i % 3 else f"s{i % 7}" if i % 5 else None, "clash", i) for i in range(1003)] + [(5, "hot", "clash", 5)] * 4
     docs = spark.createDataFrame(rows, "doc_id long, source string, shard string, slot long").drop("shard", "slot")
     got = assign_shards(docs, 10).collect()
