@@ -82,7 +82,7 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
         done, anchor = end, _ANCHOR.search(text, end)
 
 
-@lru_cache(maxsize=100_000)
+@lru_cache(maxsize=10_000)
 def span_features(span: str, before: str, after: str) -> tuple[str, ...]:
     """What the field sees of a candidate span: only properties of the span as a whole."""
     digits = _digits(span)
@@ -99,16 +99,15 @@ class SpanField:
     def __init__(self, weights: dict[tuple[str, str], float] | None = None):
         self.weights = weights if weights is not None else {}
 
-    def candidates(self, region: str) -> tuple[list[int], list[tuple[int, int, str, tuple[str, ...]]]]:
-        """Atom boundaries, and the candidate spans as (first atom, end atom, kind, features) by end."""
+    def candidates(self, region: str) -> tuple[list[int], list[tuple[int, int, tuple[str, ...]]]]:
+        """Atom boundaries, and the candidate spans as (first atom, end atom, features) by end."""
         cuts = [0, *accumulate(len(a) for a in _ATOM.findall(region))]
         spans = []
         for j in range(1, len(cuts)):
             for i in range(max(0, j - MAX_ATOMS), j):
                 span = region[cuts[i]:cuts[j]]
                 if not span[0].isspace() and not span[-1].isspace() and _ANCHOR.search(span):
-                    features = span_features(span, region[cuts[i] - 1:cuts[i]], region[cuts[j]:cuts[j] + 1])
-                    spans += [(i, j, kind, features) for kind in KINDS]
+                    spans.append((i, j, span_features(span, region[cuts[i] - 1:cuts[i]], region[cuts[j]:cuts[j] + 1])))
         return cuts, spans
 
     def score(self, kind: str, features: tuple[str, ...]) -> float:
@@ -122,10 +121,11 @@ class SpanField:
         for j in range(1, len(cuts)):
             value[j] = value[j - 1]
             while at < len(spans) and spans[at][1] == j:
-                i, _, kind, features = spans[at]
-                total = value[i] + self.score(kind, features)
-                if total > value[j]:
-                    value[j], back[j] = total, (i, kind)
+                i, _, features = spans[at]
+                for kind in KINDS:
+                    total = value[i] + self.score(kind, features)
+                    if total > value[j]:
+                        value[j], back[j] = total, (i, kind)
                 at += 1
         found, j = [], len(cuts) - 1
         while j > 0:
@@ -139,9 +139,11 @@ class SpanField:
 
     def learn(self, examples: list[tuple[str, list[Span]]], passes: int = 6, rate: float = 0.3) -> SpanField:
         """Raise the likelihood of the given segmentations by stochastic gradient steps."""
-        prepared = [(*self.candidates(region), {(a, b, kind) for kind, a, b in gold}) for region, gold in examples]
         for _ in range(passes):
-            for cuts, spans, gold in prepared:
+            for region, labelled in examples:
+                cuts, found = self.candidates(region)
+                spans = [(i, j, kind, features) for i, j, features in found for kind in KINDS]
+                gold = {(a, b, kind) for kind, a, b in labelled}
                 n = len(cuts)
                 scores = [self.score(kind, features) for _, _, kind, features in spans]
                 ahead, behind = [0.0] * n, [0.0] * n
@@ -185,7 +187,7 @@ def _examples(text: str) -> Iterator[tuple[str, list[Span]]]:
                 yield home, [(kind, 0, len(home))]
 
 
-def fit_spans(docs: DataFrame, max_documents: int = 3_000) -> SpanField:
+def fit_spans(docs: DataFrame, max_documents: int = 1_000) -> SpanField:
     """Learn spans from at most `max_documents` documents with digits or an @, drawn by a hash of their text."""
     sample = (docs.select("text").filter(F.col("text").rlike("[0-9@]"))
               .orderBy(F.xxhash64("text")).limit(max_documents).toLocalIterator())
