@@ -290,6 +290,6 @@ def low_rank_l2_l1(df: DataFrame, cols: list[str], k: int, row_l2: float = 1.0,
         ata = acc[:k * k].reshape(k, k)
         atx = acc[k * k:k * k + k * m].reshape(k, m)
         n = max(acc[-1], 1.0)
-        b = np.column_stack([coordinate_descent(ata, atx[:, j], n, col_l1, 1.0, start=b[:, j]) for j in range(m)])
+        b = np.column_stack([coordinate_descent(ata, atx[:, j], n, col_l1 / (2 * n), 1.0, start=b[:, j]) for j in range(m)])
         p = b.T @ np.linalg.inv(b @ b.T + row_l2 * np.eye(k))
     return p, b

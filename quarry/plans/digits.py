@@ -121,31 +121,31 @@ def zero_positions(df: DataFrame, pixels: str = "pixels", positions: str = "_dro
 
 # ---------------------------------------------------------------- geometric transforms
 
+# A digit is narrow if its ink begins at this column or later.
+NARROW_FROM = 10
+
 def _normalised(img: np.ndarray) -> np.ndarray:
-    """Crop to the ink box and resize to 21 x 21, padded to 27 x 27. A digit much wider
-    than tall (box wider than 1.5 x its height) is resized whole instead of cropped."""
+    """Crop to the ink box and resize to 21 x 21, padded to 27 x 27. A narrow digit, whose ink
+    begins at column `NARROW_FROM` or later, is not widened: its whole image is resized."""
     box = images.ink_box(img, INK)
     if box is None:
         return np.zeros((27, 27))
     t, b, l, r = box
-    if (r - l + 1) > 1.5 * (b - t + 1):
-        core = img
-    else:
-        core = img[t:b + 1, l:r + 1]
-    return images.pad_centre(images.resize(core, 21, 21), 27)
+    if l >= NARROW_FROM:
+        return images.resize(img, 27, 27)
+    return images.pad_centre(images.resize(img[t:b + 1, l:r + 1], 21, 21), 27)
 
 
 def _enlarged(img: np.ndarray) -> np.ndarray:
-    """Crop to the ink box, resize to 25 x 25 and pad to 27 x 27; a narrow digit (box
-    under half as wide as tall) keeps its width and is stretched vertically only."""
+    """Crop to the ink box, resize to 25 x 25 and pad to 27 x 27. A narrow digit keeps the
+    image's width: only its rows, with one more on each side, are stretched."""
     box = images.ink_box(img, INK)
     if box is None:
         return np.zeros((27, 27))
     t, b, l, r = box
-    core = img[t:b + 1, l:r + 1]
-    if (r - l + 1) < 0.5 * (b - t + 1):
-        return images.pad_centre(images.resize(core, 25, min(core.shape[1], 25)), 27)
-    return images.pad_centre(images.resize(core, 25, 25), 27)
+    if l >= NARROW_FROM:
+        return images.resize(img[max(t - 1, 0):b + 2], 27, 27)
+    return images.pad_centre(images.resize(img[t:b + 1, l:r + 1], 25, 25), 27)
 
 
 def _map_images(df: DataFrame, fn, side_in: int, pixels: str = "pixels", out: str = "pixels") -> DataFrame:

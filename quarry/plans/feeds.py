@@ -80,22 +80,21 @@ LOAN_INGEST_VALIDATE_SQL = f"SELECT DISTINCT ON (id, updated_ts) * FROM loans WH
 
 def loan_current_upsert(spark: SparkSession, data_dir: str, target_dir: str | None = None,
                         batch_unit: str = "year") -> DataFrame:
-    """Merge loans, batch by batch in arrival order (one batch per `batch_unit` of
-    loaded_ts), into a table keyed by id that keeps the latest updated_ts.
+    """Add loans, batch by batch in arrival order (one batch per `batch_unit` of loaded_ts), to a
+    table keyed by id, and return the latest updated_ts of each id.
 
-    Batch ids are the arrival periods, so a rerun skips batches already merged and
-    resumes after the last committed one; merging keeps the later version, so the
-    result does not depend on batch boundaries or order.
+    The result depends neither on batch boundaries nor on their order, and a rerun changes nothing.
     """
     target = _folder(spark, target_dir, "loan-current")
     loans = spark.read.schema(LOAN_SCHEMA).parquet(f"{data_dir.rstrip('/')}/loans.parquet")
-    period = F.date_trunc(batch_unit, F.col("loaded_ts"))
-    batch_no = (F.unix_seconds(period) / F.lit(60)).cast("long")
     # One row per arrival period: a short list on the driver (years of history).
-    ids = [r["b"] for r in loans.select(batch_no.alias("b")).distinct().orderBy("b").collect()]
-    for b in ids:
-        feeds.merge_batch(loans.where(batch_no == F.lit(b)), target, int(b), ["id"], "updated_ts")
-    return feeds.read_keyed_table(spark, target, LOAN_SCHEMA)
+    periods = sorted((r[0] for r in loans.select(F.date_trunc(batch_unit, "loaded_ts")).distinct().collect()), key=lambda t: (t is None, t or 0))
+    arrived = F.col("loaded_ts")
+    for start, end in zip(periods, periods[1:] + [None]):
+        # Bounds on the column itself let the scan skip files of other periods.
+        batch = arrived.isNull() if start is None else arrived >= F.lit(start) if end is None else (arrived >= F.lit(start)) & (arrived < F.lit(end))
+        feeds.append_batch(loans.where(batch), target)
+    return feeds.read_keyed_table(spark, target, LOAN_SCHEMA, ["id"], "updated_ts")
 
 
 LOAN_CURRENT_UPSERT_SQL = "SELECT * FROM loans QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_ts DESC) = 1"

@@ -17,6 +17,7 @@ from quarry.functions.keyed import keyed_uniform
 from quarry.functions.scorers import apply_scorer, price_formula, second_price_formula
 from quarry.operators import assess, decompose, explain, linear, prep, profile, select, wrangle
 from quarry.operators.ordering import running_totals
+from quarry.session import scratch_path
 from quarry.sources.tables import distinct_homes, numeric_columns, read_table, unpriced_homes
 
 SIZE_MEASURES = ["gr_liv_area", "total_bsmt_sf", "first_flr_sf", "garage_area"]
@@ -369,13 +370,12 @@ def ols_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def gd_regression(spark: SparkSession, data_dir: str, lambda_: float = 0.0, penalize_intercept: bool = True,
                   history_path: str | None = None) -> DataFrame:
     """Batch gradient descent from zero; the loss after every step is written to
-    `history_path` when given."""
+    `history_path` (default: a fresh scratch folder)."""
     terms, est, steps, losses = linear.gradient_descent(
         _log_price(distinct_homes(spark, data_dir)), REGRESSION_INPUTS, "log_price", lambda_=lambda_,
         penalize_intercept=penalize_intercept)
-    if history_path:
-        spark.createDataFrame([(i, float(v)) for i, v in enumerate(losses)], "step int, loss double") \
-            .write.mode("overwrite").parquet(history_path)
+    spark.createDataFrame([(i, float(v)) for i, v in enumerate(losses)], "step int, loss double") \
+        .write.mode("overwrite").parquet(history_path or scratch_path(spark, "descent-loss"))
     return spark.createDataFrame([(t, float(b), int(steps), float(losses[-1])) for t, b in zip(terms, est)],
                                  "term string, estimate double, steps int, loss double")
 
@@ -399,8 +399,10 @@ def _standardized_problem(homes: DataFrame, inputs: list[str], y: str):
     u = m[0, 1:] / n
     cen = m[1:, 1:] - n * np.outer(u, u)
     sd = np.sqrt(np.diag(cen)[:p] / n)
-    g = cen[:p, :p] / np.outer(sd, sd)
-    c = cen[:p, p] / sd
+    # A constant input has no scale; its column becomes 0, and so does its coefficient.
+    scale = np.where(sd > 0, sd, np.inf)
+    g = cen[:p, :p] / np.outer(scale, scale)
+    c = cen[:p, p] / scale
     return g, c, n, sd, cen
 
 
@@ -408,13 +410,12 @@ def elastic_net_path(spark: SparkSession, data_dir: str, alpha: float = 0.5, n_l
     """Coefficients on the standardised scale along lambda_i = lambda_max * 0.001^(i/9)."""
     homes = _log_price(distinct_homes(spark, data_dir))
     inputs = _inputs(distinct_homes(spark, data_dir))
-    g, c, n, _, cen = _standardized_problem(homes, inputs, "log_price")
-    vy = float(cen[-1, -1] / n)
+    g, c, n, _, _ = _standardized_problem(homes, inputs, "log_price")
     lam_max = float(np.max(np.abs(c)) / (n * alpha))
     rows, b = [], np.zeros(len(inputs))
     for i in range(n_lambda):
         lam = lam_max * 0.001 ** (i / (n_lambda - 1))
-        b = np.zeros(len(inputs)) if i == 0 else linear.coordinate_descent(g, c, n, lam, alpha, start=b, scale=vy)
+        b = np.zeros(len(inputs)) if i == 0 else linear.coordinate_descent(g, c, n, lam, alpha, start=b)
         rows += [(i, lam, t, float(v)) for t, v in zip(inputs, b)]
     return spark.createDataFrame(rows, "lambda_index int, lambda double, term string, coefficient double")
 
@@ -442,8 +443,7 @@ def lasso_cv(spark: SparkSession, data_dir: str, folds: int = 5, n_lambda: int =
         my = raw[0, -1] / n
         g = raw[1:p + 1, 1:p + 1] - n * np.outer(mx, mx)
         c = raw[1:p + 1, -1] - n * mx * my
-        vy = max(raw[-1, -1] / n - my * my, 1e-300)
-        b = linear.coordinate_descent(g, c, n, lam, 1.0, start=start, scale=vy)
+        b = linear.coordinate_descent(g, c, n, lam, 1.0, start=start)
         return b, my - b @ mx
 
     def mse(raw, b, b0):
@@ -511,11 +511,13 @@ def forward_select(spark: SparkSession, data_dir: str, entry: float = 0.05) -> D
                 continue
             fstat = (rss - rss2) / (rss2 / dof)
             pv = linear.t_two_sided_p(math.sqrt(max(fstat, 0.0)), dof)
-            if best is None or pv < best[0]:
-                best = (pv, j, c2, b2, rss2)
-        if best is None or best[0] >= entry:
+            # All candidates of a step have the same degrees of freedom, so the largest F has the
+            # smallest p-value, also where p-values are too small to be told apart.
+            if best is None or fstat > best[0]:
+                best = (fstat, pv, j, c2, b2, rss2)
+        if best is None or best[1] >= entry:
             break
-        pv, j, cols, beta, rss = best
+        _, pv, j, cols, beta, rss = best
         chosen.append(j)
         rows.append((len(chosen), cands[j], pv, valid_mse(cols, beta)))
     mses = [r[3] for r in rows]

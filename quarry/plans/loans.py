@@ -14,6 +14,7 @@ from quarry.functions.scorers import default_probability
 from quarry.functions.text import clean_free_text, clean_level, words
 from quarry.operators import assess, prep, profile, sampling, select, wrangle
 from quarry.operators.ordering import running_totals
+from quarry.session import scratch_path
 from quarry.sources.tables import current_loans, numeric_columns, read_table
 
 LOAN_NUMERICS = ["term_length", "emp_length", "annual_inc", "dti", "delinq_2yrs", "revol_util",
@@ -491,11 +492,10 @@ def _home_group() -> F.Column:
 
 def roc_auc(spark: SparkSession, data_dir: str, curve_path: str | None = None) -> DataFrame:
     """AUC of int_rate as a default score overall ('ALL') and per cleaned home-ownership group.
-    When `curve_path` is given the ROC points per group are written there as parquet."""
+    The ROC points per group are written to `curve_path` (default: a fresh scratch folder)."""
     cur = current_loans(spark, data_dir).select("bad_loan", "int_rate", _home_group().alias("grp"))
     both = cur.unionByName(cur.withColumn("grp", F.lit("ALL")))
-    if curve_path:
-        assess.roc_curve(both, "bad_loan", "int_rate", ["grp"]).write.mode("overwrite").parquet(curve_path)
+    assess.roc_curve(both, "bad_loan", "int_rate", ["grp"]).write.mode("overwrite").parquet(curve_path or scratch_path(spark, "roc-curve"))
     return assess.auc_by_group(both, "bad_loan", "int_rate", ["grp"])
 
 

@@ -14,14 +14,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def latest_per_key(df: DataFrame, key: str, version_col: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], version_col: str) -> DataFrame:
     """One row per key: the row with the greatest version.
 
     A `max_by` aggregate merges partial results map-side, so an id with many
-    revisions never lands in one task whole, and no sort is needed.
+    revisions never lands in one task whole. Each column has an aggregate of its
+    own, so columns that the caller drops are neither read nor shuffled.
     """
-    cols = df.columns
-    return df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version_col)).alias("_r")).select("_r.*")
+    keys = [key] if isinstance(key, str) else key
+    latest = df.groupBy(*keys).agg(*[F.max_by(c, version_col).alias(c) for c in df.columns if c not in keys])
+    return latest.select(*df.columns)
 
 
 def current_loans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,9 @@
 """Structured Streaming jobs over arriving loan and payment feeds, and the keyed
 result tables they update.
 
-A keyed table is a folder of committed versions `v=<batch>`; a version counts
-once its `_SUCCESS` marker exists, and readers take the newest one. Merging a
-batch writes the next version from the previous one and the batch's rows, so
-a batch that is merged again (a rerun after a stop) is skipped by its id, and a
-stop in the middle of a write leaves the previous version current.
+A keyed table is a Parquet folder to which every batch is appended; readers take
+the latest row of each key. What a batch holds is therefore never lost, whatever
+order batches come in, and appending a batch again changes nothing.
 
 Exact de-duplication of redelivered payment ids keeps one state entry per id in
 the stream's checkpoint (no watermark: redeliveries may come months late), and
@@ -22,58 +20,22 @@ from pyspark.sql import functions as F
 from quarry.functions.text import clean_item, parse_amount
 from quarry.sources.tables import latest_per_key
 
-_VERSION = "v="
+def append_batch(rows: DataFrame, table_dir: str) -> None:
+    """Add a batch of new or revised rows to the keyed table."""
+    rows.write.mode("append").parquet(table_dir)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+def read_keyed_table(spark: SparkSession, table_dir: str, schema: str, key: list[str], version_col: str) -> DataFrame:
+    """The row with the greatest version of each key; rows equal in both are copies."""
+    return latest_per_key(spark.read.schema(schema).parquet(table_dir), key, version_col)
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Batch ids of the committed versions of a keyed table, ascending."""
-    fs, root = _fs(spark, table_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(_VERSION) and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[len(_VERSION):]))
-    return sorted(out)
-
-
-def read_keyed_table(spark: SparkSession, table_dir: str, schema: str | None = None) -> DataFrame | None:
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        if schema is None:
-            return None
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{_VERSION}{versions[-1]:012d}")
-
-
-def merge_batch(rows: DataFrame, table_dir: str, batch_id: int, key: list[str], version_col: str | None = None) -> bool:
-    """Merge `rows` into the keyed table as version `batch_id`; False if that batch
-    (or a later one) is already committed.
-
-    With `version_col`, a row replaces the stored one only if its version is
-    later (ties keep either, as rows equal in key and version are equal). Without
-    it, the batch's rows replace the stored rows of their keys.
-    """
-    spark = rows.sparkSession
-    done = committed_versions(spark, table_dir)
-    if done and done[-1] >= batch_id:
-        return False
-    prev = read_keyed_table(spark, table_dir)
-    if prev is None:
-        merged = latest_per_key(rows, key, version_col) if version_col else rows
-    elif version_col:
-        merged = latest_per_key(prev.unionByName(rows.select(*prev.columns)), key, version_col)
-    else:
-        merged = prev.join(rows.select(*key), key, "left_anti").unionByName(rows.select(*prev.columns))
-    merged.write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{_VERSION}{batch_id:012d}")
-    return True
+def _totals_table(totals: DataFrame, schema: str, table_dir: str, checkpoint: str, key: list[str]) -> DataFrame:
+    """Keep running totals in a keyed table. They only grow, so the row with the most payments is the latest."""
+    spark = totals.sparkSession
+    append_batch(spark.createDataFrame([], schema), table_dir)  # so that a feed without rows gives an empty table
+    _run(totals.writeStream.outputMode("update").foreachBatch(lambda df, _: append_batch(df, table_dir)), checkpoint)
+    return read_keyed_table(spark, table_dir, schema, key, "n_payments")
 
 
 def _run(stream, checkpoint: str, available_now: bool = True) -> None:
@@ -101,9 +63,7 @@ def payment_totals(spark: SparkSession, source: str, schema: str, table_dir: str
     totals = pays.groupBy("loan_id").agg(
         F.count(F.lit(1)).alias("n_payments"), F.sum(parse_amount("amount")).alias("total_paid"),
         F.max("paid_ts").alias("last_paid_ts"))
-    _run(totals.writeStream.outputMode("update")
-         .foreachBatch(lambda df, bid: merge_batch(df, table_dir, bid, ["loan_id"])), checkpoint)
-    return read_keyed_table(spark, table_dir, "loan_id bigint, n_payments bigint, total_paid double, last_paid_ts timestamp")
+    return _totals_table(totals, "loan_id bigint, n_payments bigint, total_paid double, last_paid_ts timestamp", table_dir, checkpoint, ["loan_id"])
 
 
 def daily_channel_totals(spark: SparkSession, source: str, schema: str, table_dir: str, checkpoint: str,
@@ -115,9 +75,7 @@ def daily_channel_totals(spark: SparkSession, source: str, schema: str, table_di
                          F.coalesce(clean_item(F.col("channel")), F.lit("unknown")).alias("channel"),
                          parse_amount("amount").alias("_amt"))
              .groupBy("pay_day", "channel").agg(F.count(F.lit(1)).alias("n_payments"), F.sum("_amt").alias("total_paid")))
-    _run(daily.writeStream.outputMode("update")
-         .foreachBatch(lambda df, bid: merge_batch(df, table_dir, bid, ["pay_day", "channel"])), checkpoint)
-    return read_keyed_table(spark, table_dir, "pay_day date, channel string, n_payments bigint, total_paid double")
+    return _totals_table(daily, "pay_day date, channel string, n_payments bigint, total_paid double", table_dir, checkpoint, ["pay_day", "channel"])
 
 
 def score_stream(spark: SparkSession, source: str, schema: str, scorer, out_dir: str, checkpoint: str,

@@ -62,3 +62,14 @@ def test_autoencoder_outputs(spark, small_dir):
     assert worst["mse"].between(0, 1).all()
     per = worst.groupby("label")["rank"].apply(list)
     assert all(r == list(range(1, len(r) + 1)) and len(r) <= 10 for r in per)
+
+
+def test_narrow_digits_are_not_widened():
+    ink = np.zeros((28, 28))
+    ink[5:20, 12:16] = 200.0
+    left = np.roll(ink, -8, axis=1)
+    for shape in (digits._normalised, digits._enlarged):
+        narrow, wide = (np.flatnonzero(shape(image).max(axis=0) > 50) for image in (ink, left))
+        assert len(narrow) < 7 and len(wide) > 18, shape.__name__
+    rows = np.flatnonzero(digits._enlarged(ink).max(axis=1) > 50)
+    assert len(rows) > 20

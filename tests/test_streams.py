@@ -6,12 +6,14 @@ checkpoint; the final table must equal the batch result.
 """
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quarry.plans import feeds as feed_jobs
+from quarry.plans import loans
 from quarry.sources.tables import LOAN_SCHEMA, PAYMENT_SCHEMA
 from quarry.streaming import feeds
 from tests.oracle import assert_same
@@ -84,6 +86,20 @@ def test_upsert_is_idempotent_and_batch_free(spark, odd_dir):
         assert_same(df, feed_jobs.LOAN_CURRENT_UPSERT_SQL, odd_dir)
 
 
+def test_batches_in_any_order_and_twice(spark):
+    work = os.path.join(tempfile.mkdtemp(prefix="quarry-keyed-"), "table")
+    schema = "id long, version int, v string"
+    for rows in ([(1, 5, "new"), (2, 1, "a")], [(1, 3, "old"), (3, 1, "late id")], [(1, 5, "new"), (2, 1, "a")], [(2, 2, None)]):
+        feeds.append_batch(spark.createDataFrame(rows, schema), work)
+    got = feeds.read_keyed_table(spark, work, schema, ["id"], "version")
+    assert sorted(map(tuple, got.collect())) == [(1, 5, "new"), (2, 2, None), (3, 1, "late id")]
+
+
+def test_unused_loan_columns_are_not_read(spark, odd_dir):
+    plan = loans.class_priors(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == {"id:bigint,updated_ts:timestamp,bad_loan:int"}
+
+
 def test_ingest_partitions_distinct_rows(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="quarry-ingest-")
     clean = feed_jobs.loan_ingest_validate(spark, odd_dir, out)
