@@ -23,7 +23,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import NOT_SPACE, mix, run_hashes, slices, word_hashes
+from quarry.llm.words import NOT_SPACE, frugal, mix, run_hashes, slices, word_hashes
 
 EXACT_LANES = 8  # modulo 2**64
 LIKENESS_LANES = 256  # modulo 2**16
@@ -129,5 +129,5 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
                     yield compare(rows)
 
     return in_falling_order(docs, n_ranges).mapInArrow(
-        pairs, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        frugal(pairs), "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
                "near_edited double, near_next double")

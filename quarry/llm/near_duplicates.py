@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import smallest_reachable
-from quarry.llm.words import NOT_SPACE, map_texts, mix, run_hashes, word_hashes
+from quarry.llm.words import NOT_SPACE, frugal, map_texts, mix, run_hashes, word_hashes
 from quarry.session import checkpoint_dir
 
 N_HASHES = 96
@@ -122,7 +122,7 @@ def candidate_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
                               rows.column("n_shingles").to_numpy(), depth, similarity)
             yield pa.RecordBatch.from_arrays([rows.column("set_key").take(pa.array(x)) for x in (i, j)], ["a", "b"])
 
-    return forest.mapInArrow(pairs, "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return forest.mapInArrow(frugal(pairs), "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def confirmed_links(docs: DataFrame, pairs: DataFrame, nodes: DataFrame, percent: int, run: int) -> DataFrame:

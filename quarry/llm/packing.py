@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.ranks import even, ranked
 from quarry.llm.tokens import WordTokenizer
-from quarry.llm.words import slices
+from quarry.llm.words import frugal, slices
 from quarry.session import checkpoint_dir
 
 
@@ -37,7 +37,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTokenizer(vocabulary)
         for batch in batches:
-            for rows in slices(batch.column("text"), n_bytes=1 << 24):
+            for rows in slices(batch.column("text"), n_bytes=1 << 23):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 ids, offsets = tokenizer.encode(part.column("text"))
                 ids = np.insert(ids, offsets[1:], end_id)
@@ -57,7 +57,7 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int =
                     ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
+        frugal(cut), "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>")
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -121,4 +121,4 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
                                              [*columns, "sequence_id", "offset"])
 
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    return rows.mapInArrow(place, f"{kinds}, sequence_id long, offset long")
+    return rows.mapInArrow(frugal(place), f"{kinds}, sequence_id long, offset long")

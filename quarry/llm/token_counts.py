@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.tokens import WordTokenizer
-from quarry.llm.words import slices
+from quarry.llm.words import frugal, slices
 
 LEAF = 400
 _END = re.compile(r"(?<=[^ \n\t])(?=[ \n\t])")
@@ -116,4 +116,4 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
                     ["doc_id", "n_tokens", "edited_tokens", "encoded_chars", "edited_chars"])
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "edits").mapInArrow(
-        count, "doc_id long, n_tokens long, edited_tokens long, encoded_chars long, edited_chars long")
+        frugal(count), "doc_id long, n_tokens long, edited_tokens long, encoded_chars long, edited_chars long")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tokens import WordTokenizer
-from quarry.llm.words import slices
+from quarry.llm.words import frugal, slices
 
 LAYOUT = {
     "compression": "zstd",
@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, file, start = WordTokenizer(vocabulary), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in slices(batch.column("text"), n_bytes=1 << 24):
+            for rows in slices(batch.column("text"), n_bytes=1 << 23):
                 part = batch.slice(rows.start, rows.stop - rows.start)
                 ids, offsets = tokenizer.encode(part.column("text"))
                 ids = np.insert(ids, offsets[1:], end_id)
@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
                 start += int(offsets[-1])
 
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-     .mapInArrow(encode, "doc_id long, file int, file_start long, n_tokens long, ids array<int>")
+     .mapInArrow(frugal(encode), "doc_id long, file int, file_start long, n_tokens long, ids array<int>")
      .write.options(**LAYOUT).parquet(path))
 
 
@@ -83,4 +83,4 @@ def with_crc32(rows: DataFrame) -> DataFrame:
             yield batch.set_column(i, "ids_crc32", list_crc32(batch.column(i)))
 
     kinds = ", ".join(f"`{name}` {'long' if name == 'ids' else kind}" for name, kind in rows.dtypes)
-    return rows.mapInArrow(checksums, kinds.replace("`ids` ", "`ids_crc32` "))
+    return rows.mapInArrow(frugal(checksums), kinds.replace("`ids` ", "`ids_crc32` "))

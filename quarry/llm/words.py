@@ -41,7 +41,18 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def slices(texts: pa.Array, n_bytes: int = 1 << 22) -> Iterator[slice]:
+def frugal(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """`function` over Arrow batches, giving memory back at the end of the task. Workers stay
+    alive between tasks, and what an idle one holds is missing to the next stage."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
+def slices(texts: pa.Array, n_bytes: int = 1 << 21) -> Iterator[slice]:
     """Runs of rows with about `n_bytes` of text each, so that arrays over their bytes stay
     small; a longer text is a run of its own."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
@@ -66,7 +77,7 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray, fold: bool = True) -> t
     before = np.concatenate([[False], inside[:-1]]) & ~cut[:-1]
     after = np.concatenate([inside[1:], [False]]) & ~cut[1:]
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
-    up, down = _powers(max(22, int(len(data)).bit_length()))
+    up, down = _powers(max(21, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=total[1:])
     return mix((total[ends] - total[starts]) * down[starts]), np.searchsorted(starts, offsets)
@@ -88,7 +99,7 @@ def run_hashes(words: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarr
 
 
 def map_texts(docs: DataFrame, fields: str, make: Callable[[], Callable[[pa.Array], list[pa.Array]]],
-              text: str = "text", n_bytes: int = 1 << 22) -> DataFrame:
+              text: str = "text") -> DataFrame:
     """Each row of `docs` as a struct `row`, with new columns `fields` computed from its column
     or inner field `text`.
 
@@ -104,7 +115,7 @@ def map_texts(docs: DataFrame, fields: str, make: Callable[[], Callable[[pa.Arra
             texts = batch.column("row")
             for name in text.split("."):
                 texts = texts.field(name)
-            for part in slices(texts, n_bytes):
+            for part in slices(texts):
                 yield pa.RecordBatch.from_arrays([batch.column("row")[part], *compute(texts[part])], names)
 
-    return docs.select(F.struct(*docs.columns).alias("row")).mapInArrow(rows, kinds)
+    return docs.select(F.struct(*docs.columns).alias("row")).mapInArrow(frugal(rows), kinds)
