@@ -8,8 +8,10 @@ that the later models learn how far the earlier ones can be trusted.
 
 from __future__ import annotations
 
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
@@ -99,9 +101,16 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], m
     for i, category in enumerate(categories):
         inputs, name = _with_earlier(rows, categories[:i])
         learner = _learner(name, category)
-        models.append(learner.fit(inputs))
+        parts = [inputs]
         if i + 1 < len(categories):
-            held_out = [_probability(inputs.filter(F.col("_fold") == k), learner.fit(inputs.filter(F.col("_fold") != k)), category)
-                        for k in range(FOLDS)]
+            parts += [inputs.filter(F.col("_fold") != k) for k in range(FOLDS)]
+        # Each fit is a long row of small jobs that leave the cluster idle, so they run side by side.
+        with ThreadPoolExecutor(len(parts)) as pool:
+            fits = [pool.submit(inheritable_thread_target(docs.sparkSession)(partial(learner.fit, part))) for part in parts]
+        model, *fold_models = [fit.result() for fit in fits]
+        models.append(model)
+        if fold_models:
+            held_out = [_probability(inputs.filter(F.col("_fold") == k), fold_model, category)
+                        for k, fold_model in enumerate(fold_models)]
             rows = reduce(DataFrame.unionByName, held_out).drop(name if i else "").checkpoint()
     return ToxicityChain(categories, vectors, models)
