@@ -26,13 +26,6 @@ from pyspark.sql import types as T
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
-# Inputs up to this many rows are ordered by one window task: below it the
-# sampling and offset passes cost more than they save.
-SINGLE_TASK_ROWS = 500_000
-# Groups up to this many values use Spark's exact percentile aggregate, whose
-# buffer holds one entry per distinct value; larger groups use the bracket path.
-IN_MEMORY_QUANTILE_VALUES = 1_000_000
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
                    broadcast_right: bool = False) -> DataFrame:
@@ -95,13 +88,16 @@ def _sampled_bounds(keyed: DataFrame, n_ranges: int, seed: int, n: int) -> list[
 
 
 def _bucket_expr(key_type: T.StructType, bounds: list[tuple]) -> Column:
-    if not bounds:
-        return F.lit(0)
-    terms = []
-    for b in bounds:
-        lit_struct = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
-        terms.append(F.when(F.col("_k") > lit_struct, 1).otherwise(0))
-    return reduce(lambda a, b: a + b, terms)
+    """How many of the sorted `bounds` lie below `_k`, found by binary search."""
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        bound = F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(bounds[middle], key_type.fields)])
+        return F.when(F.col("_k") > bound, search(middle + 1, high)).otherwise(search(low, middle))
+
+    return search(0, len(bounds))
 
 
 def running_totals(
@@ -112,32 +108,18 @@ def running_totals(
     position: str | None = "position",
     n_ranges: int | None = None,
     seed: int = 17,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add a 0-based `position` and inclusive running sums `cum_<col>` along `order`.
 
     `order` is a list of (column, ascending) pairs that must form a total order
     within each group (add a unique tie-break column). Totals restart per group.
-    Inputs of at most `single_task_rows` rows (default SINGLE_TASK_ROWS) are
-    ordered in one window task.
     """
     spark = df.sparkSession
     if n_ranges is None:
         n_ranges = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     groups = list(groups)
     keyed = df.withColumn("_k", _order_key(df, [(g, True) for g in groups] + list(order)))
-    n_rows = keyed.count()
-    if n_rows <= (SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows):
-        # A checked bound: the whole input fits one ordered task.
-        w = Window.partitionBy(*groups).orderBy("_k")
-        out = keyed
-        if position:
-            out = out.withColumn(position, (F.row_number().over(w) - F.lit(1)).cast("long"))
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        for s in sums:
-            out = out.withColumn(f"cum_{s}", F.sum(F.col(s)).over(upto))
-        return out.drop("_k")
-    bounds = _sampled_bounds(keyed, n_ranges, seed, n_rows)
+    bounds = _sampled_bounds(keyed, n_ranges, seed, keyed.count())
     key_type = keyed.schema["_k"].dataType
     keyed = keyed.withColumn("_b", _bucket_expr(key_type, bounds))
 
@@ -215,7 +197,6 @@ def exact_quantiles(
     groups: list[str] | tuple[str, ...] = (),
     method: str = "linear",
     accuracy: int = 10000,
-    in_memory_values: int | None = None,
 ) -> DataFrame:
     """Exact quantiles of each column (optionally per group) over non-null values.
 
@@ -228,21 +209,6 @@ def exact_quantiles(
     spark = df.sparkSession
     long = _long_values(df, cols, groups)
     ps = sorted(set(float(p) for p in probs))
-    limit = IN_MEMORY_QUANTILE_VALUES if in_memory_values is None else in_memory_values
-    largest = long.groupBy(*groups, "column").count().agg(F.max("count")).first()[0]
-    if largest is None:
-        return spark.createDataFrame([], f"{', '.join(f'{g} string' for g in groups) + ', ' if groups else ''}"
-                                         "column string, p double, n long, value double")
-    if largest <= limit:
-        # A checked bound: every group's values fit one aggregation buffer.
-        if method == "linear":
-            agg = F.percentile("x", ps)
-        else:
-            agg = F.array(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY x)") for p in ps])
-        got = long.groupBy(*groups, "column").agg(F.count(F.lit(1)).alias("n"), agg.alias("_q"))
-        items = F.array(*[F.struct(F.lit(p).alias("p"), F.col("_q")[i].alias("value")) for i, p in enumerate(ps)])
-        return got.select(*groups, "column", F.explode(items).alias("_e"), "n") \
-            .select(*groups, "column", "_e.p", "n", "_e.value")
     margin = 3.0 / accuracy
     lo_ps = [max(0.0, p - margin) for p in ps]
     hi_ps = [min(1.0, p + margin) for p in ps]

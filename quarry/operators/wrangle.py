@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ordering import running_totals
 
-# Slices ending within this many rows use a bounded top-k (no full sort).
-TOP_K_LIMIT = 10000
-
 
 def update_where(df: DataFrame, predicate: Column, values: dict[str, Column], flag: str | None = None) -> DataFrame:
     """Set several columns where `predicate` holds, judged on the old row for all of them."""
@@ -29,18 +26,7 @@ def insert_rows(df: DataFrame, rows: list[tuple]) -> DataFrame:
 
 
 def slice_rows(df: DataFrame, start: int, stop: int, order: list[tuple[str, bool]], position: str = "position") -> DataFrame:
-    """Rows at 0-based positions [start, stop) of a total order (nulls last).
-
-    Shallow pages take a bounded top-k per partition; deep pages use the
-    distributed row index.
-    """
-    if stop <= TOP_K_LIMIT:
-        cols = []
-        for name, asc in order:
-            c = F.col(name)
-            cols.append(c.asc_nulls_last() if asc else c.desc_nulls_last())
-        top = df.orderBy(*cols).limit(stop)
-        return running_totals(top, order, position=position, n_ranges=1).filter(F.col(position) >= start)
+    """Rows at 0-based positions [start, stop) of a total order (nulls last)."""
     ranked = running_totals(df, order, position=position)
     return ranked.filter((F.col(position) >= start) & (F.col(position) < stop))
 
