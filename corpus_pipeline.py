@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.contamination import remove_contaminated
-from quarry.llm.jobs import CATEGORIES, NEAR_DUPLICATE_PERCENT, packed_sequences
+from quarry.llm.jobs import CATEGORIES, packed_sequences
 from quarry.llm.near_duplicates import drop_near_duplicates
 from quarry.llm.personal_data import fit_spans, redact
 from quarry.llm.toxicity import fit_chain
@@ -26,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return drop_near_duplicates(docs, NEAR_DUPLICATE_PERCENT)
+    return drop_near_duplicates(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

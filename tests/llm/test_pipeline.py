@@ -2,7 +2,7 @@ import os
 import random
 
 import corpus_pipeline
-from tests.llm.rows import SCHEMA
+from tests.llm.rows import SCHEMA, documents
 
 
 def test_stages_keep_clean_documents(spark, tmp_path):
@@ -34,6 +34,13 @@ def test_stages_keep_clean_documents(spark, tmp_path):
     assert docs.select("doc_id").distinct().count() == len(kept[3])
 
 
+def test_documents_four_fifths_alike_count_as_copies(spark):
+    words = [f"w{i}" for i in range(104)]
+    # 91 of 109 word runs in common.
+    docs = documents(spark, [" ".join(words), " ".join([*words[:95], *(f"x{i}" for i in range(9))])])
+    assert [r["doc_id"] for r in corpus_pipeline.drop_copies(spark, docs, "").collect()] == [0]
+
+
 def test_no_documents(spark, tmp_path):
     folder = str(tmp_path)
     for name, schema in (("documents", SCHEMA), ("labels", "doc_id long, quality int, toxic int"), ("benchmark", "item_id long, text string")):
