@@ -39,6 +39,19 @@ NOTICES = {
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
+# The file header of the GNU licenses, and the name and version that it has by label. These two
+# must be quoted exactly, as the headers are the same otherwise.
+HEADER = ("is free software you can redistribute it and or modify it under the terms of the {} as published by the free "
+          "software foundation either {} of the license")
+HEADERS = {
+    "agpl-3": ("gnu affero general public license", "version 3"),
+    "gpl-2": ("gnu general public license", "version 2"),
+    "gpl-3": ("gnu general public license", "version 3"),
+    "lgpl-2": ("gnu library general public license", "version 2"),
+    "lgpl-2.1": ("gnu lesser general public license", "version 2 1"),
+    "lgpl-3": ("gnu lesser general public license", "version 3"),
+}
+
 RUN = 3
 
 
@@ -55,19 +68,25 @@ def _run(array: str, at: str) -> list[Column]:
     return [F.expr(f"get({array}, {at} + {i})") for i in range(RUN)]
 
 
-def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """One row per run of words in a phrase or notice: template, label, is_phrase, n_runs, at, run, key."""
-    rows = [(i, label, phrase, text) for i, (label, phrase, text) in enumerate(
-        [(k, True, v) for k, v in phrases.items()] + [(k, False, v) for k, v in notices.items()])]
-    return (spark.createDataFrame(rows, "template int, label string, is_phrase boolean, text string")
+def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str],
+                  headers: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row per run of words in a phrase, notice or header: template, label, is_phrase, n_runs, needed
+    (places of the runs that must occur), at, run, key."""
+    texts = [(k, True, v, []) for k, v in phrases.items()] + [(k, False, v, []) for k, v in notices.items()]
+    for label, (name, version) in headers.items():
+        text = HEADER.format(name, version)
+        exact = [" ".join(part.split()[:RUN]) for part in (name, f"{version} of")]
+        texts.append((label, False, text, [len(text[:text.index(run)].split()) for run in exact]))
+    rows = [(i, *row) for i, row in enumerate(texts)]
+    return (spark.createDataFrame(rows, "template int, label string, is_phrase boolean, text string, needed array<int>")
             .withColumn("w", words(F.col("text"))).withColumn("n_runs", F.size("w") - (RUN - 1))
-            .select("template", "label", "is_phrase", "n_runs", "w", F.explode(F.expr("sequence(0, n_runs - 1)")).alias("at"))
-            .select("template", "label", "is_phrase", "n_runs", "at",
+            .select("template", "label", "is_phrase", "n_runs", "needed", "w", F.explode(F.expr("sequence(0, n_runs - 1)")).alias("at"))
+            .select("template", "label", "is_phrase", "n_runs", "needed", "at",
                     F.concat_ws(" ", *_run("w", "at")).alias("run"), F.xxhash64(*_run("w", "at")).alias("key")))
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-                  drift: int = 3, min_share: float = 0.8) -> DataFrame:
+                  headers: dict[str, tuple[str, str]] = HEADERS, drift: int = 3, min_share: float = 0.8) -> DataFrame:
     """Per row of `docs` (doc_id, text): n_words, the verbatim phrases (n_base, first_word,
     last_word, base_labels), labels with those of edited notices, the best share of a notice as
     score, and the spans (label, first, last word, share) behind the labels.
@@ -78,12 +97,12 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     """
     spark = docs.sparkSession
     # The notices are constants of a few hundred words, so their runs fit a broadcast.
-    runs = F.broadcast(template_runs(spark, phrases, notices))
+    runs = F.broadcast(template_runs(spark, phrases, notices, headers))
     placed = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.coalesce("text", F.lit(""))).alias("w"))
               .select("doc_id", "text_key", "w", F.explode(F.expr("sequence(-1, size(w) - 1)")).alias("pos")))
     # Position -1 stands for the row itself and keeps rows without any match.
     doc = ["doc_id", "text_key"]
-    notice = ["template", "label", "is_phrase", "n_runs"]
+    notice = ["template", "label", "is_phrase", "n_runs", "needed"]
     voted = (placed.join(runs, (F.xxhash64(*_run("w", "pos")) == F.col("key")) & (F.col("pos") >= 0), "left")
              .filter("key is not null or pos = -1")
              .select(*doc, *notice, "pos", "at", "run", F.size("w").cast("long").alias("n_words"),
@@ -99,9 +118,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
              .withColumn("band", F.when(F.col("is_phrase"), F.col("diagonal")).otherwise(F.sum("apart").over(by_template)))
              .groupBy(*doc, *notice, "band")
              .agg(F.first("n_words").alias("n_words"), F.first("n_rows").alias("n_rows"),
-                  (F.size(F.array_distinct(F.flatten(F.collect_list("hit")))) / F.col("n_runs")).alias("share"),
+                  F.array_distinct(F.flatten(F.collect_list("hit"))).alias("hits"),
                   F.min(F.expr("diagonal + array_min(hit)")).cast("long").alias("first"),
                   F.max(F.expr(f"diagonal + array_max(hit) + {RUN - 1}")).cast("long").alias("last"))
+             .withColumn("share", F.size("hits") / F.col("n_runs"))
+             .filter("template is null or size(array_except(needed, hits)) = 0")
              .filter(F.expr(f"template is null or share >= if(is_phrase, 1, {min_share})")))
     phrase, row = F.col("is_phrase"), F.col("template").isNull()
     return (spans.groupBy(*doc).agg(

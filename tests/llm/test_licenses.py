@@ -38,6 +38,21 @@ def test_edited_notice_is_found_over_neighbouring_diagonals(spark):
     assert got[1]["labels"] == ""
 
 
+def test_file_headers_of_gnu_licenses(spark):
+    header = """
+     * This program is free software: you can redistribute it and/or modify
+     * it under the terms of the GNU {} as published by
+     * the Free Software Foundation, either version {} of the License, or
+     * (at your option) any later version."""
+    cases = [("General Public License", "3", "gpl-3"), ("General Public License", "2", "gpl-2"), ("General Public License", "1", ""),
+             ("Lesser General Public License", "3", "lgpl-3"), ("Lesser General Public License", "2.1", "lgpl-2.1"),
+             ("Library General Public License", "2", "lgpl-2"), ("Affero General Public License", "3", "agpl-3")]
+    texts = [header.format(name, version) for name, version, _ in cases]
+    texts += [t.replace("redistribute", "share").replace("published", "issued") for t in texts]
+    got = {r["doc_id"]: r["labels"] for r in scan_licenses(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [label for _, _, label in cases] * 2
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "under the mit license", None, None, None)] * 3 + [(None, None, None, None, None)]
     got = scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()
