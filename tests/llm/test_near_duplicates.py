@@ -44,6 +44,32 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got.values())
 
 
+def versions(rnd, n_words, rewritten, copies):
+    """Made-up copies of two versions of a text, each with one changed word at its end."""
+    words = [f"u{rnd.randrange(10**6)}" for _ in range(n_words)]
+    other = [f"r{rnd.randrange(10**6)}" if i < rewritten else w for i, w in enumerate(words)]
+    return [" ".join([*version[:-1], f"edit{rnd.randrange(10**6)}"]) for version in (words, other) for _ in range(copies)]
+
+
+def test_versions_with_many_copies_are_one_group(spark):
+    rnd = random.Random(3)
+    texts = [t for _ in range(12) for t in versions(rnd, 204, 9, 15)]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts), 85).collect()}
+    assert [got[i] for i in range(len(texts))] == brute(texts, 85)[1] == [i // 30 * 30 for i in range(len(texts))]
+
+
+def test_pairs_among_many_pages_of_one_template(spark):
+    rnd = random.Random(6)
+    template = [f"t{i}" for i in range(160)]
+    own = lambda n: [f"p{rnd.randrange(10**9)}" for _ in range(n)]
+    # Made-up pages, 0.8 alike; the last 40 share half of their own words with one of the first 40.
+    pages = [own(16) for _ in range(700)]
+    pages += [page[:10] + own(6) for page in pages[:40]]
+    texts = [" ".join(template + page) for page in pages]
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts), 85).collect()}
+    assert [got[i] for i in range(len(texts))] == [*range(700), *range(40)] == brute(texts, 85)[1]
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(7, "a b c d e f", None, None, None)] * 2 + [(None, "a b c d e f", None, None, None), (None, None, None, None, None)]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
