@@ -56,7 +56,7 @@ TEXT_FEATURES_SQL = (
     "SELECT t.doc_id, t.term, t.n AS tf, d.df, t.n * ln((n.n + 1) / (d.df + 1)) AS tfidf FROM t JOIN d USING (term), n")
 
 
-def term_embeddings(spark: SparkSession, data_dir: str, size: int = 32, min_count: int = 5, seed: int = 11) -> DataFrame:
+def term_embeddings(spark: SparkSession, data_dir: str, size: int = 32, min_count: int = 1, seed: int = 11) -> DataFrame:
     """Word vectors (skip-gram, Spark's distributed Word2Vec) of terms seen at least
     `min_count` times: term, count and the vector as an array."""
     docs = documents(spark, data_dir).select(tokens(F.col("text")).alias("terms")).where(F.size("terms") > 0)
