@@ -1,0 +1,14 @@
+"""Intermediate tables in the shared folder, which outlive the loss of any executor."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from quarry.session import scratch_path
+
+
+def saved(rows: DataFrame, name: str) -> DataFrame:
+    """Write `rows` once and read them from there, so that later steps neither compute them again nor carry their plan."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
