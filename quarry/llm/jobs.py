@@ -11,6 +11,7 @@ from quarry.llm.licenses import scan_licenses
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.packing import cut_documents, pack
 from quarry.llm.personal_data import KINDS, fit_spans, personal_data, spans_text
+from quarry.llm.quality import fit_quality
 from quarry.llm.shards import assign_shards
 from quarry.llm.token_files import read_token_files, with_crc32, write_token_files
 from quarry.llm.tokens import vocabulary_text
@@ -24,6 +25,8 @@ SEQUENCE_TOKENS = 2048
 NEAR_DUPLICATE_PERCENT = 85
 # Labelled categories in the order of the chain; the last one decides.
 CATEGORIES = ("quality", "toxic")
+# Documents that score less are taken for badly written.
+GOOD_SCORE = 0.3
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +99,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return toxicity_chain(spark, data_dir).score(docs).select(
         "row.doc_id", "p_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is well written. A fifth of the labels, told by a hash of the id, is held out for tests."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("good"))
+    return (fit_quality(docs, labels).score(docs).select("row.doc_id", "score")
+            .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")))
