@@ -38,5 +38,5 @@ def summed(rows: DataFrame, total: Callable[[Iterator[pa.RecordBatch]], np.ndarr
         yield from parts(iter(sums.items()))
 
     kinds = "at long, v array<double>"
-    chunks = sorted(rows.mapInArrow(cut, kinds).repartition("at").mapInArrow(add, kinds).collect())
-    return np.concatenate([c["v"] for c in chunks]) if chunks else None
+    chunks = rows.mapInArrow(cut, kinds).repartition("at").mapInArrow(add, kinds).toArrow().sort_by("at")
+    return chunks["v"].combine_chunks().flatten().to_numpy() if len(chunks) else None
