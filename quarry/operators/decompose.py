@@ -293,3 +293,32 @@ def low_rank_l2_l1(df: DataFrame, cols: list[str], k: int, row_l2: float = 1.0,
         b = np.column_stack([coordinate_descent(ata, atx[:, j], n, col_l1 / (2 * n), 1.0, start=b[:, j]) for j in range(m)])
         p = b.T @ np.linalg.inv(b @ b.T + row_l2 * np.eye(k))
     return p, b
+
+
+def pair_components(df: DataFrame, key: str, cols: list[str], least: float = 0.7) -> DataFrame:
+    """Both principal components of every pair of columns with `least` < |r| < 1, one row per row and pair.
+
+    Correlation, means and axes of a pair come from the rows that have both values; rows that lack one
+    get null components. Values are centred, not scaled; the first component has the larger variance, and
+    the greatest loading of each is positive.
+    """
+    moments = pairwise_moments(df, cols)
+    n, r = pairwise_pearson(moments)
+    items = []
+    for i, a in enumerate(cols):
+        for j in range(i + 1, len(cols)):
+            if not least < abs(r[i, j]) < 1:
+                continue
+            s, q, p = (moments[m] for m in ("s", "q", "p"))
+            means = s[i, j] / n[i, j], s[j, i] / n[i, j]
+            cross = p[i, j] - n[i, j] * means[0] * means[1]
+            axes = np.linalg.eigh([[q[i, j] - n[i, j] * means[0] ** 2, cross], [cross, q[j, i] - n[i, j] * means[1] ** 2]])[1][:, ::-1]
+            centred = [F.col(c).cast("double") - float(m + moments["shift"][k]) for c, m, k in ((a, means[0], i), (cols[j], means[1], j))]
+            scores = []
+            for axis in axes.T:
+                axis = axis * np.sign(axis[np.abs(axis).argmax()])
+                scores.append(centred[0] * float(axis[0]) + centred[1] * float(axis[1]))
+            items.append(F.struct(F.lit(a).alias("col_a"), F.lit(cols[j]).alias("col_b"), scores[0].alias("comp_1"), scores[1].alias("comp_2")))
+    kinds = "array<struct<col_a: string, col_b: string, comp_1: double, comp_2: double>>"
+    pairs = F.array(*items) if items else F.array().cast(kinds)
+    return df.select(key, F.explode(pairs).alias("_pair")).select(key, "_pair.*")

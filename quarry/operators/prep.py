@@ -290,3 +290,21 @@ def weight_of_evidence(df: DataFrame, col: str, y: str) -> DataFrame:
     woe = F.when((F.col("n_good") > 0) & (F.col("n_bad") > 0), F.log(g / b))
     return c.select(col, F.col("n_good").cast("long"), F.col("n_bad").cast("long"), woe.alias("woe"),
                     ((g - b) * woe).alias("iv"))
+
+
+def level_blup(fit: DataFrame, col: str, y: str) -> DataFrame:
+    """Best linear unbiased prediction of `y` for each level of `col`: a table of col, blup and the overall `mean`.
+
+    Levels are pulled to the mean the more, the fewer rows they have and the less levels differ
+    from one another; where a variance can't be told, all get the mean. Null is a level of its own.
+    """
+    levels = fit.filter(F.col(y).isNotNull()).groupBy(col).agg(
+        F.count(y).cast("double").alias("n"), F.avg(F.col(y).cast("double")).alias("m"), F.var_pop(y).alias("v"))
+    whole = levels.agg(
+        F.count(F.lit(1)).alias("k"), F.expr("sum(n * m) / sum(n)").alias("mean"),
+        F.expr("try_divide(sum(n * v), sum(n) - count(1))").alias("within"),
+        F.expr("try_divide(sum(n) - sum(n * n) / sum(n), count(1) - 1)").alias("n0"))
+    levels = levels.crossJoin(F.broadcast(whole))  # one row
+    among = levels.agg(F.expr("greatest(try_divide(try_divide(sum(n * pow(m - mean, 2)), max(k) - 1) - max(within), max(n0)), 0D)").alias("among"))
+    pulled = F.expr("mean + coalesce((m - mean) * try_divide(n * among, n * among + within), 0)")
+    return levels.crossJoin(F.broadcast(among)).select(col, pulled.alias("blup"), "mean")

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import running_totals
+from quarry.operators.ordering import running_totals, with_position
 
 
 def update_where(df: DataFrame, predicate: Column, values: dict[str, Column], flag: str | None = None) -> DataFrame:
@@ -147,3 +147,19 @@ def append_ragged(frames: dict[str, DataFrame], columns: list[str], source: str
     parts = [d.withColumn(source, F.lit(name)) for name, d in frames.items()]
     stacked = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), parts)
     return stacked.select(source, *columns)
+
+
+def side_by_side(left: DataFrame, right: DataFrame, left_order: list[tuple[str, bool]], right_order: list[tuple[str, bool]],
+                 position: str = "position") -> DataFrame:
+    """Put the rows of two tables next to each other by their place in a total order.
+
+    The result is as long as the longer table; where the other has ended, its columns are null.
+    Column names must differ between the tables.
+    """
+    return with_position(left, left_order, position).join(with_position(right, right_order, position), position, "full")
+
+
+def bool_to_int(df: DataFrame, rejects: tuple[str, ...] = ()) -> DataFrame:
+    """Every true/false column but the `rejects` as 1, 0 or null; columns keep their names and order."""
+    return df.select(*[F.col(f"`{f.name}`").cast("int").alias(f.name) if f.dataType.typeName() == "boolean" and f.name not in rejects
+                       else F.col(f"`{f.name}`") for f in df.schema])

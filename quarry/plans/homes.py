@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions.keyed import keyed_uniform
 from quarry.functions.scorers import apply_scorer, price_formula, second_price_formula
 from quarry.operators import assess, decompose, explain, linear, prep, profile, select, wrangle
-from quarry.operators.ordering import running_totals
+from quarry.operators.ordering import null_safe_join, running_totals
 from quarry.session import scratch_path
 from quarry.sources.tables import distinct_homes, numeric_columns, read_table, unpriced_homes
 
@@ -249,6 +249,39 @@ TARGET_MEAN_ENCODE_SQL = _with_homes(
     "LEFT JOIN (SELECT neighborhood, avg(sale_price) AS v FROM h GROUP BY 1) m ON b.neighborhood = m.neighborhood")
 
 
+def level_blup_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each home's neighbourhood as its best linear unbiased prediction of the sale price."""
+    blup = prep.level_blup(distinct_homes(spark, data_dir), "neighborhood", "sale_price")
+    both = _both_tables(spark, data_dir).select("id", "neighborhood")
+    mean = blup.agg(F.max("mean").alias("mean"))  # one row
+    return (null_safe_join(both, blup.drop("mean"), ["neighborhood"], "left").crossJoin(F.broadcast(mean))
+            .select("id", "neighborhood", F.coalesce("blup", "mean").alias("blup")))
+
+
+LEVEL_BLUP_ENCODE_SQL = _with_homes(
+    ", l AS (SELECT neighborhood, count(*)::DOUBLE AS n, avg(sale_price) AS m, var_pop(sale_price) AS v FROM h GROUP BY 1), "
+    "w AS (SELECT count(*) AS k, sum(n * m) / sum(n) AS mean, sum(n * v) / (sum(n) - count(*)) AS inside, "
+    "(sum(n) - sum(n * n) / sum(n)) / (count(*) - 1) AS n0 FROM l), "
+    "b AS (SELECT greatest((sum(n * (m - mean) ** 2) / (max(k) - 1) - max(inside)) / max(n0), 0) AS among FROM l, w) "
+    "SELECT a.id, a.neighborhood, coalesce(mean + (m - mean) * n * among / (n * among + inside), mean) AS blup "
+    "FROM (SELECT id, neighborhood FROM h UNION ALL SELECT id, neighborhood FROM homes_unpriced) a "
+    "CROSS JOIN w CROSS JOIN b LEFT JOIN l ON l.neighborhood IS NOT DISTINCT FROM a.neighborhood")
+
+
+def side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Priced and unpriced homes next to each other by rank of living area."""
+    priced = distinct_homes(spark, data_dir).select(F.col("id").alias("id_priced"), F.col("gr_liv_area").alias("area_priced"))
+    unpriced = unpriced_homes(spark, data_dir).select(F.col("id").alias("id_unpriced"), F.col("gr_liv_area").alias("area_unpriced"))
+    return wrangle.side_by_side(priced, unpriced, [("area_priced", True), ("id_priced", True)], [("area_unpriced", True), ("id_unpriced", True)])
+
+
+SIDE_BY_SIDE_SQL = _with_homes(
+    "SELECT position, id_priced, area_priced, id_unpriced, area_unpriced FROM "
+    "(SELECT row_number() OVER (ORDER BY gr_liv_area NULLS LAST, id NULLS LAST) - 1 AS position, id AS id_priced, gr_liv_area AS area_priced FROM h) "
+    "FULL JOIN (SELECT row_number() OVER (ORDER BY gr_liv_area NULLS LAST, id NULLS LAST) - 1 AS position, id AS id_unpriced, "
+    "gr_liv_area AS area_unpriced FROM homes_unpriced) USING (position)")
+
+
 def level_median_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = distinct_homes(spark, data_dir)
     both = _both_tables(spark, data_dir).select("id", "source", "neighborhood")
@@ -333,6 +366,12 @@ def correlated_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return homes.select("id", F.explode(items).alias("_p")).select("id", "_p.*")
 
 
+def correlated_pair_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both principal components of every strongly correlated pair of inputs, one row per home and pair."""
+    homes = distinct_homes(spark, data_dir)
+    return decompose.pair_components(homes, "id", _inputs(homes))
+
+
 # ---------------------------------------------------------------- decompositions
 
 def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
