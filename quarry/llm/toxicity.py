@@ -1,76 +1,173 @@
 """Toxicity by a classifier chain.
 
 Categories are predicted one after another by linear models over the words of a
-text. Each later model also sees the probabilities of the earlier categories. For
+text. The first model also sees measures of its form (see `quality`), each later one
+the probabilities of the earlier categories, and through them the form. For
 training, those come from models that never saw the document (out of fold), so
 that the later models learn how far the earlier ones can be trusted.
+
+The labelled texts are few and bounded, so each model is fitted by one task, and the
+models of all folds side by side; the texts to be judged are scored by all tasks.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-
-from pyspark import inheritable_thread_target
-from pyspark.ml import Transformer
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.licenses import words
-from quarry.session import checkpoint_dir
+from quarry.llm.quality import measures
+from quarry.llm.words import LETTERS_DIGITS, map_texts, word_hashes
+from quarry.session import saved
 
 FOLDS = 3
-# Besides whole words, their beginnings of these lengths count, as inflected forms share a stem.
+# Besides whole words, their first bytes count, as inflected forms share a stem.
 STEMS = (4, 6)
-# A word counts if this share of the labelled texts has it; rarer ones name single texts.
-MIN_SHARE = 0.005
-
-
-def features(text: Column) -> Column:
-    """The words of a text and their beginnings."""
-    found = words(F.coalesce(text, F.lit("")))
-    return F.concat(found, *[F.transform(found, lambda w: F.left(w, F.lit(n))) for n in STEMS])
-
-
-def _probability(rows: DataFrame, model: Transformer, category: str) -> DataFrame:
-    return (model.transform(rows).withColumn(f"p_{category}", vector_to_array("_probability")[1])
-            .drop("_raw", "_probability", "_guess"))
-
-
-def _learner(inputs: str, category: str) -> LogisticRegression:
-    return LogisticRegression(featuresCol=inputs, labelCol=category, rawPredictionCol="_raw", probabilityCol="_probability",
-                              predictionCol="_guess", regParam=0.002, elasticNetParam=1.0, maxIter=60)
-
-
-def _with_earlier(rows: DataFrame, earlier: tuple[str, ...]) -> tuple[DataFrame, str]:
-    """The rows with the words and the earlier probabilities in one vector, and its name."""
-    if not earlier:
-        return rows, "_words"
-    name = f"_input{len(earlier)}"
-    return VectorAssembler(inputCols=["_words", *[f"p_{c}" for c in earlier]], outputCol=name).transform(rows), name
+# Labelled texts that must have a word for it to count: one that fewer have names single texts.
+LEAST_TEXTS = 3
+# Weight of the L1 penalty, which leaves only telling words in a model, and steps of the fit.
+PENALTY = 0.002
+STEPS = 120
+# Words are scaled by their spread, but as if this share of the texts had them at least, so that rare ones need more proof.
+LEAST_SHARE = 0.001
+
+
+def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words and word beginnings of each text as 64-bit hashes, and the offsets of the texts in them."""
+    parts = [word_hashes(texts, LETTERS_DIGITS, first=n) for n in (None, *STEMS)]
+    terms = np.concatenate([p[0] for p in parts])
+    text = np.concatenate([np.repeat(np.arange(len(texts)), np.diff(p[1])) for p in parts])
+    order = np.lexsort((terms, text))
+    terms, text = terms[order], text[order]
+    new = np.ones(len(terms), bool)
+    new[1:] = (terms[1:] != terms[:-1]) | (text[1:] != text[:-1])
+    return terms[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
+
+
+def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sums of the runs of values between the offsets; empty runs are 0."""
+    full = np.flatnonzero(np.diff(offsets))
+    total = np.zeros(len(offsets) - 1)
+    if len(full):
+        total[full] = np.add.reduceat(values, offsets[full])
+    return total
+
+
+class LinearModel:
+    """Weights of terms (sorted hashes) and of further inputs, and a constant."""
+
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, more: np.ndarray, constant: float):
+        self.terms, self.weights, self.more, self.constant = terms, weights, more, constant
+
+    def probability(self, terms: np.ndarray, offsets: np.ndarray, more: np.ndarray) -> np.ndarray:
+        score = np.full(len(offsets) - 1, self.constant) + more @ self.more
+        if len(self.terms):
+            at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+            score += _sums(np.where(self.terms[at] == terms, self.weights[at], 0.0), offsets)
+        return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+
+
+def fit_linear(terms: np.ndarray, offsets: np.ndarray, more: np.ndarray, truth: np.ndarray) -> LinearModel:
+    """Logistic regression with an L1 penalty by accelerated proximal steps. Inputs are scaled by their spread,
+    so that the penalty treats rare and common words alike."""
+    known, column, count = np.unique(terms, return_inverse=True, return_counts=True)
+    kept = count >= LEAST_TEXTS
+    used = kept[column]
+    row = np.repeat(np.arange(len(truth), dtype=np.int32), np.diff(offsets))[used]
+    column = (np.cumsum(kept) - 1)[column[used]].astype(np.int32)
+    known, count = known[kept], count[kept]
+    offsets, share = np.searchsorted(row, np.arange(len(truth) + 1)), count / len(truth)
+    # The same entries word by word, to add up what all texts say about a word.
+    by_word, word_offsets = row[np.argsort(column, kind="stable")], np.concatenate([[0], np.cumsum(count)])
+    scale = 1 / np.sqrt(np.maximum(share * (1 - share), LEAST_SHARE))
+    more_scale = 1 / np.maximum(more.std(axis=0), 1e-6)
+    n_words = len(known)
+
+    def times(w: np.ndarray) -> np.ndarray:
+        """Centred and scaled inputs times the weights."""
+        scaled = w[:n_words] * scale
+        return _sums(scaled[column], offsets) - share @ scaled + (more - more.mean(axis=0)) @ (w[n_words:] * more_scale)
+
+    def slopes(r: np.ndarray) -> np.ndarray:
+        return np.concatenate([(_sums(r[by_word], word_offsets) - share * r.sum()) * scale,
+                               (more - more.mean(axis=0)).T @ r * more_scale]) / len(truth)
+
+    # The greatest curvature, by power iteration, bounds the step.
+    v = np.random.default_rng(0).normal(size=n_words + more.shape[1])
+    for _ in range(12):
+        v = v / max(np.linalg.norm(v), 1e-12)
+        v = slopes(times(v))
+    # A text weighs p(1 - p), on average less than at the start, where all have the same p.
+    rate = np.clip(truth.mean(), 1e-3, 1 - 1e-3)
+    step = 1 / max(min(0.3, 1.5 * rate * (1 - rate)) * np.linalg.norm(v), 1e-6)
+    w = ahead = np.zeros(n_words + more.shape[1])
+    constant, pace = np.log(rate / (1 - rate)), 1.0
+    for _ in range(STEPS):
+        error = 1 / (1 + np.exp(-np.clip(times(ahead) + constant, -30, 30))) - truth
+        moved = ahead - step * slopes(error)
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - step * PENALTY, 0)
+        constant -= 2 * error.mean()
+        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        w, ahead, pace = moved, moved + (pace - 1) / faster * (moved - w), faster
+    words, others = w[:n_words] * scale, w[n_words:] * more_scale
+    constant = constant - share @ words - more.mean(axis=0) @ others
+    return LinearModel(known[words != 0], words[words != 0], others, float(constant))
 
 
 class ToxicityChain:
     """Fitted models for `categories`, in order; without any labelled text every probability is 0."""
 
-    def __init__(self, categories: tuple[str, ...], vectors: CountVectorizerModel | None, models: list[Transformer]):
-        self.categories, self.vectors, self.models = categories, vectors, models
+    def __init__(self, categories: tuple[str, ...], models: list[LinearModel]):
+        self.categories, self.models = categories, models
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row of `docs` (with text) as struct `row`, with the probability p_<category> of each category.
 
         Null or empty texts are judged as texts without any known word; repeated rows get equal results.
         """
-        rows = docs.select(F.struct(*docs.columns).alias("row"))
-        if self.vectors is None:
-            return rows.select("row", *[F.lit(0.0).alias(f"p_{c}") for c in self.categories])
-        rows = self.vectors.transform(rows.withColumn("_found", features(F.col("row.text")))).drop("_found")
-        for i, (category, model) in enumerate(zip(self.categories, self.models)):
-            rows = _probability(_with_earlier(rows, self.categories[:i])[0], model, category)
-        return rows.select("row", *[f"p_{c}" for c in self.categories])
+        models, n_categories = self.models, len(self.categories)
+
+        def judge(texts: pa.Array) -> list[pa.Array]:
+            found = np.zeros((len(texts), n_categories))
+            if models:
+                form, (terms, offsets) = measures(texts), text_terms(texts)
+                for i, model in enumerate(models):
+                    found[:, i] = model.probability(terms, offsets, found[:, :i] if i else form)
+            return [pa.array(p) for p in found.T]
+
+        return map_texts(docs, ", ".join(f"p_{c} double" for c in self.categories), lambda: judge)
+
+
+def _fit_parts(rows: DataFrame, i: int, n_folds: int) -> tuple[LinearModel, dict[str, float]]:
+    """Fit category `i` on all rows (fold -1) and without each of `n_folds` folds, a task for each.
+
+    Returns the model of all rows, and the probability of each row's text by the model that had not seen it.
+    """
+    def fit(table: pa.Table) -> pa.Table:
+        # One of the copies, in an order that no task can change.
+        table = table.sort_by("key")
+        part, fold = table["part"][0].as_py(), table["fold"].to_numpy()
+        terms = table["terms"].combine_chunks()
+        offsets = np.concatenate([[0], np.cumsum(terms.value_lengths().to_numpy())])
+        terms = terms.flatten().to_numpy().view(np.uint64)
+        given = np.stack(table["given"].to_numpy())
+        truth = np.stack(table["truth"].to_numpy())[:, i]
+        seen = fold != part
+        inside = np.repeat(seen, np.diff(offsets))
+        model = fit_linear(terms[inside], np.concatenate([[0], np.cumsum(np.diff(offsets)[seen])]), given[seen], truth[seen])
+        out = model.probability(terms, offsets, given)[~seen]
+        return pa.table({"part": pa.array([part], pa.int32()), "terms": pa.array([model.terms.view(np.int64)]), "weights": pa.array([model.weights]),
+                         "more": pa.array([model.more], pa.list_(pa.float64())), "constant": [model.constant],
+                         "keys": pa.array([table["key"].to_numpy()[~seen]], pa.list_(pa.int64())), "out": pa.array([out], pa.list_(pa.float64()))})
+
+    kinds = ("part int, terms array<long>, weights array<double>, more array<double>, constant double, keys array<long>, out array<double>")
+    parts = rows.withColumn("part", F.explode(F.array(*[F.lit(k) for k in range(-1, n_folds)])))
+    fits = sorted(parts.groupBy("part").applyInArrow(fit, kinds).collect())
+    first = fits[0]
+    model = LinearModel(np.array(first["terms"], np.int64).view(np.uint64), np.array(first["weights"], float),
+                        np.array(first["more"], float), first["constant"])
+    return model, {k: p for f in fits[1:] for k, p in zip(f["keys"], f["out"])}
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], max_labelled: int = 20_000) -> ToxicityChain:
@@ -80,37 +177,29 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], m
     and of labels that repeat an id the greatest counts. Equal texts count once, under their
     greatest labels, so that a text copied many times weighs no more than any other.
     """
-    checkpoint_dir(docs.sparkSession)
     known = (labels.select("doc_id", *[F.col(c).cast("double").alias(c) for c in categories]).dropna()
              .groupBy("doc_id").agg(*[F.max(c).alias(c) for c in categories])
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-            .groupBy(F.xxhash64("text").alias("_text")).agg(F.first("text").alias("text"), *[F.max(c).alias(c) for c in categories])
-            .select("_text", F.array_distinct(features(F.col("text"))).alias("_found"), *categories).checkpoint())
-    least = max(2, MIN_SHARE * rows.count())
-    # No more words than the mean number of them in a text, divided by the least share.
-    vocabulary = [r["word"] for r in rows.select(F.explode("_found").alias("word")).groupBy("word").count()
-                  .filter(F.col("count") >= least).orderBy("word").collect()]
-    if not vocabulary:
-        return ToxicityChain(categories, None, [])
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "_found", "_words").setBinary(True)
-    rows = vectors.transform(rows).drop("_found").checkpoint()
-    # At most `max_labelled` rows, so one task numbers them; every fold leaves rows to learn from.
-    rows = rows.withColumn("_fold", F.row_number().over(Window.orderBy("_text")) % FOLDS)
+    texts = (docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
+             .groupBy(F.xxhash64("text").alias("key")).agg(F.first("text").alias("text"), F.array(*[F.max(c) for c in categories]).alias("truth")))
+
+    def inputs(column: pa.Array) -> list[pa.Array]:
+        found, offsets = text_terms(column)
+        return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found.view(np.int64))),
+                pa.array(list(measures(column)), pa.list_(pa.float64()))]
+
+    rows = saved(map_texts(texts, "terms array<long>, given array<double>", lambda: inputs).select(
+        F.col("row.key").alias("key"), F.col("row.truth").alias("truth"), "terms", "given",
+        F.pmod("row.key", F.lit(FOLDS)).cast("int").alias("fold")), "labelled-terms")
+    if rows.isEmpty():
+        return ToxicityChain(categories, [])
     models = []
-    for i, category in enumerate(categories):
-        inputs, name = _with_earlier(rows, categories[:i])
-        learner = _learner(name, category)
-        parts = [inputs]
-        if i + 1 < len(categories):
-            parts += [inputs.filter(F.col("_fold") != k) for k in range(FOLDS)]
-        # Each fit is a long row of small jobs that leave the cluster idle, so they run side by side.
-        with ThreadPoolExecutor(len(parts)) as pool:
-            fits = [pool.submit(inheritable_thread_target(docs.sparkSession)(partial(learner.fit, part))) for part in parts]
-        model, *fold_models = [fit.result() for fit in fits]
+    for i in range(len(categories)):
+        last = i + 1 == len(categories)
+        model, out = _fit_parts(rows, i, 0 if last else FOLDS)
         models.append(model)
-        if fold_models:
-            held_out = [_probability(inputs.filter(F.col("_fold") == k), fold_model, category)
-                        for k, fold_model in enumerate(fold_models)]
-            rows = reduce(DataFrame.unionByName, held_out).drop(name if i else "").checkpoint()
-    return ToxicityChain(categories, vectors, models)
+        if not last:
+            # A number for each labelled text, so no more than `max_labelled`.
+            unseen = rows.sparkSession.createDataFrame(list(out.items()), "key long, p double")
+            rows = rows.join(F.broadcast(unseen), "key").withColumn("given", F.concat("given", F.array("p")) if i else F.array("p")).drop("p")
+    return ToxicityChain(categories, models)

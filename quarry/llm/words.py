@@ -61,9 +61,10 @@ def slices(texts: pa.Array, n_bytes: int = 1 << 21) -> Iterator[slice]:
     return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def word_hashes(texts: pa.Array, word_bytes: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray, fold: bool = True, first: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word of every text in order, and the offsets of the texts
-    in them (one more than there are texts). A-Z count as a-z if `fold`; null has no words."""
+    in them (one more than there are texts). A-Z count as a-z if `fold`; null has no words.
+    With `first`, only so many bytes of a word are hashed."""
     texts = pc.fill_null(texts, "")
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     if not len(texts) or offsets[-1] == offsets[0]:
@@ -77,6 +78,8 @@ def word_hashes(texts: pa.Array, word_bytes: np.ndarray, fold: bool = True) -> t
     before = np.concatenate([[False], inside[:-1]]) & ~cut[:-1]
     after = np.concatenate([inside[1:], [False]]) & ~cut[1:]
     starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    if first:
+        ends = np.minimum(ends, starts + first)
     up, down = _powers(max(21, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=total[1:])
