@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from quarry.functions import images
 from quarry.functions.keyed import keyed_split
 from quarry.operators import network
-from quarry.session import scratch_path
+from quarry.operators.convnet import classify, train_convnet
+from quarry.session import saved, scratch_path
 from quarry.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -226,6 +227,24 @@ def digit_network_classify(spark: SparkSession, data_dir: str, hidden: int = 64,
     return result.drop("label")
 
 
+def convnet_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Convolutional network trained on about 80% of the labelled images; class and probability of
+    every whole image. Under `out_dir` are written the images set aside, and the accuracy and the
+    confusion counts of the valid images."""
+    out = (out_dir or scratch_path(spark, "digit-convnet")).rstrip("/")
+    quarantine_images(spark, data_dir, f"{out}/quarantine")
+    split = F.when(F.col("label").isNull(), "unlabelled").otherwise(keyed_split("image_id", SPLIT_SEED, {"train": 0.8, "valid": 0.2}))
+    # Ordered by a hash, so that each task sees all digits mixed.
+    imgs = saved(whole_images(spark, data_dir).select("image_id", split.alias("split"), "label", scaled(F.col("pixels")).alias("pixels"))
+                 .repartition("image_id").sortWithinPartitions(F.xxhash64("image_id"), "image_id"), "digit-images")
+    scored = saved(classify(imgs, train_convnet(imgs.filter("split = 'train'"), SIDE, 10)), "digit-scores")
+    valid = scored.filter("split = 'valid'")
+    valid.groupBy("label", "pred").count().write.parquet(f"{out}/valid_confusion")
+    valid.agg(F.avg((F.col("label") == F.col("pred")).cast("int")).alias("accuracy"), F.count("label").alias("n")) \
+        .write.parquet(f"{out}/valid_accuracy")
+    return scored.select("image_id", "split", "pred", "prob")
+
+
 # ---------------------------------------------------------------- autoencoder
 
 AUTOENCODER_WIDTHS = [250, 50, 2, 50, 250]
