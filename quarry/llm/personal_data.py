@@ -33,6 +33,10 @@ _ANCHOR = re.compile(r"[0-9@]")
 _ATOM = re.compile(r"[0-9]+|[^\W\d_]+|.", re.DOTALL)
 # The longest candidate span, in runs of digits, runs of letters and single signs.
 MAX_ATOMS = 14
+# Digits in a number without letters, from the shortest IP address to the longest card number.
+FEWEST, MOST = 4, 19
+_SIGNS = frozenset(" .()+-")
+_NINES = str.maketrans("012345678", "9" * 9)
 
 
 def luhn(digits: str) -> bool:
@@ -83,14 +87,16 @@ def regions(text: str) -> Iterator[tuple[int, int]]:
 
 
 @lru_cache(maxsize=10_000)
-def span_features(span: str, before: str, after: str) -> tuple[str, ...]:
-    """What the field sees of a candidate span: only properties of the span as a whole."""
-    digits = _digits(span)
+def span_features(span: str, n_digits: int, before: str, after: str, checked: bool) -> tuple[str, ...]:
+    """What the field sees of a candidate span: only properties of the span as a whole.
+
+    `span` has 9 for every digit; `checked` tells that its digits pass the checksum of card numbers.
+    """
     shape = re.sub(r"(\(?9\)?[ .()-]*)(?:9[ .()-]*)+", r"\1#", re.sub(r"[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", span)))
     edge = lambda c: "9" if c.isdigit() else "a" if c.isalpha() else "_" if c.isspace() or not c else c
-    return (f"shape {shape[:24]}", f"digits {min(len(digits), 20)}", f"groups {len(re.findall('[0-9]+', span))}",
+    return (f"shape {shape[:24]}", f"digits {min(n_digits, 20)}", f"groups {len(re.findall('[0-9]+', span))}",
             f"ends {edge(span[0])}{edge(span[-1])}", f"beside {edge(before)}", f"beside {edge(after)}",
-            f"card {12 < len(digits) < 20 and luhn(digits)}", f"signs {''.join(sorted(set(re.sub(r'[\w ]', '', span))))[:8]}")
+            f"card {checked}", f"signs {''.join(sorted(set(re.sub(r'[\w ]', '', span))))[:8]}")
 
 
 class SpanField:
@@ -99,16 +105,35 @@ class SpanField:
     def __init__(self, weights: dict[tuple[str, str], float] | None = None):
         self.weights = weights if weights is not None else {}
 
-    def candidates(self, region: str) -> tuple[list[int], list[tuple[int, int, tuple[str, ...]]]]:
-        """Atom boundaries, and the candidate spans as (first atom, end atom, features) by end."""
-        cuts = [0, *accumulate(len(a) for a in _ATOM.findall(region))]
-        spans = []
-        for j in range(1, len(cuts)):
-            for i in range(max(0, j - MAX_ATOMS), j):
-                span = region[cuts[i]:cuts[j]]
-                if not span[0].isspace() and not span[-1].isspace() and _ANCHOR.search(span):
-                    spans.append((i, j, span_features(span, region[cuts[i] - 1:cuts[i]], region[cuts[j]:cuts[j] + 1])))
-        return cuts, spans
+    def candidates(self, region: str) -> tuple[list[int], Iterator[tuple[int, int, tuple[str, ...]]]]:
+        """Atom boundaries, and the candidate spans as (first atom, end atom, features) by end.
+
+        A candidate is either free of white space and holds an @, or it consists of `FEWEST` to `MOST`
+        digits and signs used in numbers. That rules out nearly all of a long run of letters and digits.
+        """
+        atoms = _ATOM.findall(region)
+        cuts = [0, *accumulate(map(len, atoms))]
+        digits = [len(a) if "0" <= a[0] <= "9" else 0 for a in atoms]
+
+        def spans() -> Iterator[tuple[int, int, tuple[str, ...]]]:
+            word, at = 0, -1  # where the current word begins, and the last @
+            for j, atom in enumerate(atoms, 1):
+                word, at = j if atom.isspace() else word, j - 1 if atom == "@" else at
+                least, n = max(0, j - MAX_ATOMS), 0
+                starts = list(range(max(least, word), at + 1))
+                for i in range(j - 1, least - 1 if digits[j - 1] else j - 1, -1):
+                    n += digits[i]
+                    if n > MOST or not digits[i] and atoms[i] not in _SIGNS:
+                        break
+                    if n >= FEWEST and atoms[i] != " ":
+                        starts.append(i)
+                for i in starts:
+                    span = region[cuts[i]:cuts[j]]
+                    found = _digits(span)
+                    yield i, j, span_features(span.translate(_NINES), len(found), region[cuts[i] - 1:cuts[i]], region[cuts[j]:cuts[j] + 1],
+                                              12 < len(found) < 20 and luhn(found))
+
+        return cuts, spans()
 
     def score(self, kind: str, features: tuple[str, ...]) -> float:
         return sum(self.weights.get((kind, f), 0.0) for f in features) - 4.0
@@ -116,17 +141,17 @@ class SpanField:
     def best(self, region: str) -> list[tuple[str, int, int]]:
         """The best segmentation's spans (kind, start, end)."""
         cuts, spans = self.candidates(region)
-        value, back = [0.0] * len(cuts), [None] * len(cuts)
-        at = 0
-        for j in range(1, len(cuts)):
-            value[j] = value[j - 1]
-            while at < len(spans) and spans[at][1] == j:
-                i, _, features = spans[at]
-                for kind in KINDS:
-                    total = value[i] + self.score(kind, features)
-                    if total > value[j]:
-                        value[j], back[j] = total, (i, kind)
-                at += 1
+        value, back, scores = [0.0] * len(cuts), [None] * len(cuts), {}
+        done = 0
+        for i, j, features in spans:
+            if j > done:
+                value[done + 1:j + 1] = [value[done]] * (j - done)
+                done = j
+            if features not in scores:
+                scores[features] = [(kind, self.score(kind, features)) for kind in KINDS]
+            for kind, score in scores[features]:
+                if value[i] + score > value[j]:
+                    value[j], back[j] = value[i] + score, (i, kind)
         found, j = [], len(cuts) - 1
         while j > 0:
             if back[j]:
@@ -188,9 +213,14 @@ def _examples(text: str) -> Iterator[tuple[str, list[Span]]]:
 
 
 def fit_spans(docs: DataFrame, max_documents: int = 1_000) -> SpanField:
-    """Learn spans from at most `max_documents` documents with digits or an @, drawn by a hash of their text."""
-    sample = (docs.select("text").filter(F.col("text").rlike("[0-9@]"))
-              .orderBy(F.xxhash64("text")).limit(max_documents).toLocalIterator())
+    """Learn spans from at most `max_documents` different texts with digits or an @, those of the smallest hashes.
+
+    Null and empty texts teach nothing, and repeated ones count once; without any text the field adds no span.
+    """
+    texts = docs.select("text", F.xxhash64("text").alias("_hash")).filter(F.col("text").rlike("[0-9@]"))
+    # Hashes alone are sorted first, so that no task receives more texts than the sample holds.
+    last = texts.select("_hash").distinct().orderBy("_hash").limit(max_documents).agg(F.max("_hash")).first()[0]
+    sample = texts.filter(F.col("_hash") <= F.lit(last)).dropDuplicates(["_hash"]).select("text").toLocalIterator()
     return SpanField().learn(sorted({(region, tuple(gold)) for r in sample for region, gold in _examples(r["text"])}))
 
 

@@ -1,8 +1,10 @@
+import base64
 import random
 import re
 import time
+import tracemalloc
 
-from quarry.llm.personal_data import SpanField, fit_spans, luhn, pattern_spans, personal_data, redact
+from quarry.llm.personal_data import KINDS, SpanField, find_spans, fit_spans, luhn, pattern_spans, personal_data, redact
 from tests.llm.rows import SCHEMA, documents, odd_texts
 
 # All addresses and numbers here are made up for the tests.
@@ -34,6 +36,44 @@ def test_long_runs_take_linear_time():
     assert time.process_time() - began < 10
 
 
+def test_best_spans_equal_trying_all():
+    rnd = random.Random(8)
+    parts = ["7", "4321", "@", ".", "-", " ", "ab", "(", "+"]
+    for _ in range(300):
+        region = "".join(rnd.choice(parts) for _ in range(rnd.randrange(1, 9)))
+        field = SpanField()
+        cuts, spans = field.candidates(region)
+        spans = [(cuts[i], cuts[j], features) for i, j, features in spans]
+        field.weights = {(kind, f): rnd.uniform(-1, 3) for _, _, features in spans for f in features for kind in KINDS}
+        worth = lambda found: sum(next(field.score(kind, f) for i, j, f in spans if (i, j) == (a, b)) for kind, a, b in found)
+
+        def most(start):
+            later = [max(field.score(kind, f) for kind in KINDS) + most(b) for a, b, f in spans if a >= start]
+            return max([0.0, *later])
+
+        assert abs(worth(field.best(region)) - most(0)) < 1e-9, region
+
+
+def test_long_text_of_digits_and_letters_takes_seconds():
+    # Random bytes stand in for an attached file.
+    attached = base64.b64encode(random.Random(2).randbytes(750_000)).decode()
+    field = SpanField().learn([("+1 555-0100-999", [("phone", 0, 15)])])
+    began = time.process_time()
+    tracemalloc.start()
+    find_spans(attached, field)
+    find_spans(" ".join(str(i) for i in range(30_000)), field)
+    assert tracemalloc.get_traced_memory()[1] < 400 << 20
+    tracemalloc.stop()
+    assert time.process_time() - began < 60
+
+
+def test_sample_holds_different_texts(spark):
+    rnd = random.Random(3)
+    texts = [t for t, _ in made_up(rnd, 50)]
+    copies = documents(spark, texts + texts[:1] * 2_000)
+    assert fit_spans(copies, 50).weights == fit_spans(documents(spark, texts), 50).weights
+
+
 def made_up(rnd, n):
     """Sentences around made-up addresses and phone numbers."""
     for _ in range(n):
