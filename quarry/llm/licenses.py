@@ -21,7 +21,7 @@ PHRASES = {
     "mit": "under the mit license",
 }
 
-# Notices that may be quoted with small changes, by label.
+# Notices that may be quoted with small changes, by label. A version at the end must be exact.
 NOTICES = {
     "agpl-3": "gnu affero general public license version 3",
     "apache-2": "licensed under the apache license version 2 0 the license you may not use this file except in "
@@ -33,12 +33,30 @@ NOTICES = {
     "gpl-3": "gnu general public license version 3",
     "isc": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
            "hereby granted",
+    "lgpl-2.1": "gnu lesser general public license version 2 1",
     "lgpl-3": "gnu lesser general public license version 3",
     "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
            "associated documentation files the software to deal in the software without restriction",
     "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
 }
 
+# What follows `SPDX-License-Identifier:` in the first lines of a source file, by label.
+IDENTIFIERS = {
+    "agpl-3": ["AGPL-3.0"],
+    "apache-2": ["Apache-2.0"],
+    "bsd": ["BSD-2-Clause", "BSD-3-Clause"],
+    "cc-by-nc": ["CC-BY-NC"],
+    "cc-by-sa": ["CC-BY-SA"],
+    "gpl-2": ["GPL-2.0"],
+    "gpl-3": ["GPL-3.0"],
+    "isc": ["ISC"],
+    "lgpl-2": ["LGPL-2.0"],
+    "lgpl-2.1": ["LGPL-2.1"],
+    "lgpl-3": ["LGPL-3.0"],
+    "mit": ["MIT"],
+    "mpl-2": ["MPL-2.0"],
+}
+
 # The file header of the GNU licenses, and the name and version that it has by label. These two
 # must be quoted exactly, as the headers are the same otherwise.
 HEADER = ("is free software you can redistribute it and or modify it under the terms of the {} as published by the free "
@@ -69,10 +87,13 @@ def _run(array: str, at: str) -> list[Column]:
 
 
 def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str],
-                  headers: dict[str, tuple[str, str]]) -> DataFrame:
-    """One row per run of words in a phrase, notice or header: template, label, is_phrase, n_runs, needed
+                  headers: dict[str, tuple[str, str]], identifiers: dict[str, list[str]]) -> DataFrame:
+    """One row per run of words in a phrase, notice, header or identifier: template, label, is_phrase, n_runs, needed
     (places of the runs that must occur), at, run, key."""
-    texts = [(k, True, v, []) for k, v in phrases.items()] + [(k, False, v, []) for k, v in notices.items()]
+    texts = [(k, True, v, []) for k, v in phrases.items()]
+    texts += [(k, False, v, [len(v.split()) - RUN] if v[-1].isdigit() else []) for k, v in notices.items()]
+    # These are so short that the share of runs asked for is all of them.
+    texts += [(k, False, f"SPDX-License-Identifier: {v}", []) for k, names in identifiers.items() for v in names]
     for label, (name, version) in headers.items():
         text = HEADER.format(name, version)
         exact = [" ".join(part.split()[:RUN]) for part in (name, f"{version} of")]
@@ -86,7 +107,8 @@ def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[st
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES,
-                  headers: dict[str, tuple[str, str]] = HEADERS, drift: int = 3, min_share: float = 0.8) -> DataFrame:
+                  headers: dict[str, tuple[str, str]] = HEADERS, identifiers: dict[str, list[str]] = IDENTIFIERS,
+                  drift: int = 3, min_share: float = 0.8) -> DataFrame:
     """Per row of `docs` (doc_id, text): n_words, the verbatim phrases (n_base, first_word,
     last_word, base_labels), labels with those of edited notices, the best share of a notice as
     score, and the spans (label, first, last word, share) behind the labels.
@@ -97,7 +119,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
     """
     spark = docs.sparkSession
     # The notices are constants of a few hundred words, so their runs fit a broadcast.
-    runs = F.broadcast(template_runs(spark, phrases, notices, headers))
+    runs = F.broadcast(template_runs(spark, phrases, notices, headers, identifiers))
     placed = (docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.coalesce("text", F.lit(""))).alias("w"))
               .select("doc_id", "text_key", "w", F.explode(F.expr("sequence(-1, size(w) - 1)")).alias("pos")))
     # Position -1 stands for the row itself and keeps rows without any match.

@@ -53,6 +53,23 @@ def test_file_headers_of_gnu_licenses(spark):
     assert [got[i] for i in range(len(texts))] == [label for _, _, label in cases] * 2
 
 
+def test_titles_and_identifiers_name_their_version(spark):
+    cases = {
+        "GNU Lesser General Public License version 2.1": "lgpl-2.1",
+        "GNU Lesser General Public License, version 3": "lgpl-3",
+        "GNU Affero General Public License version 1": "",
+        "GNU Affero General Public License version 3": "agpl-3",
+        "GNU General Public License version 2": "gpl-2",
+        "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+        "# SPDX-License-Identifier: LGPL-2.1-only": "lgpl-2.1",
+        "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: BSD-3-Clause": "bsd",
+        "SPDX-License-Identifier: GPL-1.0": "",
+    }
+    got = {r["doc_id"]: r["labels"] for r in scan_licenses(documents(spark, list(cases))).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
+
+
 def test_repeated_rows_and_empty_table(spark):
     rows = [(1, "under the mit license", None, None, None)] * 3 + [(None, None, None, None, None)]
     got = scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()
