@@ -31,6 +31,11 @@ def _lists(rows: Iterable[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((i for r in rows for i in r), np.int32, sizes.sum()), sizes
 
 
+def _strings(column: pa.Array) -> list[str]:
+    """As `to_pylist`, several times faster."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The runs of `values` that begin at `starts`, one after another."""
     ends = np.cumsum(sizes)
@@ -74,11 +79,10 @@ class WordTokenizer:
         is_plain = pc.match_substring_regex(stems, PLAIN)
         plain = is_plain.to_numpy(zero_copy_only=False)
         stem_codes = stems.filter(is_plain).dictionary_encode()
-        marks = [w[len(s):] for w, s in zip(lower.filter(is_plain).to_pylist(), stems.filter(is_plain).to_pylist())]
-        mark_codes = pa.array(marks, pa.string()).dictionary_encode()
+        mark_codes = pc.replace_substring_regex(lower.filter(is_plain), PLAIN[:-1], "", max_replacements=1).dictionary_encode()
         # Pieces: plain stems, then their marks, then all other words whole; a last, empty one.
-        parts = [self._plain(stem_codes.dictionary.to_pylist()), self._whole(mark_codes.dictionary.to_pylist()),
-                 self._whole(distinct.filter(pc.invert(is_plain)).to_pylist())]
+        parts = [self._plain(_strings(stem_codes.dictionary)), self._whole(_strings(mark_codes.dictionary)),
+                 self._whole(_strings(distinct.filter(pc.invert(is_plain))))]
         ids = np.concatenate([p[0] for p in parts])
         sizes = np.concatenate([*(p[1] for p in parts), [0]])
         starts = np.cumsum(sizes) - sizes
