@@ -7,13 +7,10 @@ text; everything else separates terms. Counting is a plain group-by on
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.word_vectors import word_vectors
 from quarry.sources.tables import read_table
 
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
@@ -57,12 +54,6 @@ TEXT_FEATURES_SQL = (
 
 
 def term_embeddings(spark: SparkSession, data_dir: str, size: int = 32, min_count: int = 1, seed: int = 11) -> DataFrame:
-    """Word vectors (skip-gram, Spark's distributed Word2Vec) of terms seen at least
-    `min_count` times: term, count and the vector as an array."""
-    docs = documents(spark, data_dir).select(tokens(F.col("text")).alias("terms")).where(F.size("terms") > 0)
-    parts = max(1, int(math.sqrt(spark.sparkContext.defaultParallelism)))
-    model = Word2Vec(vectorSize=size, minCount=min_count, inputCol="terms", outputCol="_v", seed=seed,
-                     numPartitions=parts, maxIter=1, windowSize=5).fit(docs)
-    counts = docs.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    vecs = model.getVectors().select(F.col("word").alias("term"), F.col("vector"))
-    return vecs.join(counts, "term").select("term", "n", vector_to_array("vector").alias("vector"))
+    """Word vectors (skip-gram) of terms seen at least `min_count` times: term, count and the vector as an array."""
+    docs = documents(spark, data_dir).select(tokens(F.col("text")).alias("terms"))
+    return word_vectors(docs, "terms", size, window=5, seed=seed).where(F.col("n") >= min_count)
