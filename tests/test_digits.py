@@ -1,9 +1,11 @@
 """Digit image jobs: packing, dropout noise laws and geometric transforms."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from quarry.functions import images
+from quarry.operators import arrays, network
 from quarry.plans import digits
 
 
@@ -73,3 +75,17 @@ def test_narrow_digits_are_not_widened():
         assert len(narrow) < 7 and len(wide) > 18, shape.__name__
     rows = np.flatnonzero(digits._enlarged(ink).max(axis=1) > 50)
     assert len(rows) > 20
+
+
+def test_few_images_are_worked_on_at_once(spark):
+    rows = spark.range(0, 3000, 1, 1).select("id", F.array_repeat(F.col("id").cast("double"), 9).alias("x"))
+    got = arrays.map_arrays(rows, ["x"], "n", lambda x: np.full((len(x), 1), len(x)), drop=("x",))
+    assert got.columns == ["id", "n"] and got.count() == 3000
+    assert got.agg(F.max(F.col("n")[0])).first()[0] <= 256
+
+
+def test_training_holds_a_bounded_block_of_rows():
+    batches = [pa.record_batch([pa.array(range(a, b))], ["id"]) for a, b in ((0, 10_000), (10_000, 10_000), (10_000, 21_000))]
+    blocks = [b["id"].to_pylist() for b in network._blocks(iter(batches))]
+    assert [i for b in blocks for i in b] == list(range(21_000))
+    assert max(map(len, blocks)) <= 8192
