@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quarry.functions import images
 from quarry.functions.keyed import keyed_split
 from quarry.operators import network
+from quarry.operators.arrays import map_arrays
 from quarry.operators.convnet import classify, train_convnet
 from quarry.session import saved, scratch_path
 from quarry.sources.tables import read_table
@@ -150,19 +151,11 @@ def _enlarged(img: np.ndarray) -> np.ndarray:
 
 
 def _map_images(df: DataFrame, fn, side_in: int, pixels: str = "pixels", out: str = "pixels") -> DataFrame:
-    """Apply a NumPy image function to each row's pixel array (Arrow batches)."""
-    keep = [c for c in df.columns if c != pixels]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name != pixels)
-    schema = (schema + ", " if schema else "") + f"`{out}` array<double>"
+    """Apply a NumPy image function to each row's pixel array."""
+    def each(px: np.ndarray) -> np.ndarray:
+        return np.stack([np.round(fn(p.reshape(side_in, side_in)), 6).ravel() for p in px.astype(float)])
 
-    def run(batches):
-        for pdf in batches:
-            res = [np.round(fn(np.asarray(p, dtype=float).reshape(side_in, side_in)), 6).ravel() for p in pdf[pixels]]
-            frame = pdf[keep].copy()
-            frame[out] = res
-            yield frame
-
-    return df.mapInPandas(run, schema)
+    return map_arrays(df, [pixels], out, each, drop=(pixels,))
 
 
 def image_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
