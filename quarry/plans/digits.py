@@ -101,24 +101,13 @@ def image_noise(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame
 
 
 def zero_positions(df: DataFrame, pixels: str = "pixels", positions: str = "_drop") -> DataFrame:
-    """Set the listed positions of each pixel array to 0 (NumPy per batch; the
-    positions are drawn JVM-side, once per image)."""
-    keep = [c for c in df.columns if c not in (pixels, positions)]
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keep)
-    schema += f", `{pixels}` array<double>"
-
-    def run(batches):
-        for pdf in batches:
-            res = []
-            for px, pos in zip(pdf[pixels], pdf[positions]):
-                a = np.asarray(px, dtype=float).copy()
-                a[np.asarray(pos, dtype=int)] = 0.0
-                res.append(a)
-            frame = pdf[keep].copy()
-            frame[pixels] = res
-            yield frame
-
-    return df.mapInPandas(run, schema)
+    """Set the listed positions of each pixel array to 0 (the positions are drawn JVM-side, once per image)."""
+    def clear(px: np.ndarray, pos: np.ndarray) -> np.ndarray:
+        px = px.astype(float)
+        np.put_along_axis(px, pos.astype(int), 0.0, axis=1)
+        return px
+
+    return map_arrays(df, [pixels, positions], pixels, clear, drop=(pixels, positions))
 
 
 # ---------------------------------------------------------------- geometric transforms
