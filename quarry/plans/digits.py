@@ -167,9 +167,10 @@ def digit_augment(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFra
     """Six training rows per labelled digit: normalised, noisy (dropout on the
     normalised image), and each of those enlarged then rotated by +15 and -15 degrees."""
     base = whole_images(spark, data_dir).where(F.col("label").isNotNull()).select("image_id", "label", "pixels")
-    norm = _map_images(base, _normalised, SIDE)
+    # Saved, as three variants are made from each.
+    norm = saved(_map_images(base, _normalised, SIDE), "normalised-digits")
     draws = int(np.floor(NOISE_RATE * 27 * 27))
-    noisy = zero_positions(norm.withColumn("_drop", dropout_positions(F.col("image_id"), seed, draws, 27 * 27)))
+    noisy = saved(zero_positions(norm.withColumn("_drop", dropout_positions(F.col("image_id"), seed, draws, 27 * 27))), "noisy-digits")
     parts = [norm.withColumn("variant", F.lit("normalised")), noisy.withColumn("variant", F.lit("noisy"))]
     for name, src in (("normalised", norm), ("noisy", noisy)):
         for deg in (15.0, -15.0):
