@@ -68,14 +68,24 @@ class LinearModel:
         return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
+def _numbered(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct terms, sorted, how often each occurs, and the place of every term in them. As `np.unique`
+    gives them, but without its several copies of all terms, which are most of what a fit holds."""
+    known, count = np.unique(terms, return_counts=True)
+    place = np.empty(len(terms), np.int32)
+    for at in range(0, len(terms), 1 << 18):
+        place[at:at + (1 << 18)] = np.searchsorted(known, terms[at:at + (1 << 18)])
+    return known, count, place
+
+
 def fit_linear(terms: np.ndarray, offsets: np.ndarray, more: np.ndarray, truth: np.ndarray) -> LinearModel:
     """Logistic regression with an L1 penalty by accelerated proximal steps. Inputs are scaled by their spread,
     so that the penalty treats rare and common words alike."""
-    known, column, count = np.unique(terms, return_inverse=True, return_counts=True)
+    known, count, column = _numbered(terms)
     kept = count >= LEAST_TEXTS
     used = kept[column]
     row = np.repeat(np.arange(len(truth), dtype=np.int32), np.diff(offsets))[used]
-    column = (np.cumsum(kept) - 1)[column[used]].astype(np.int32)
+    column = (np.cumsum(kept, dtype=np.int32) - 1)[column[used]]
     known, count = known[kept], count[kept]
     offsets, share = np.searchsorted(row, np.arange(len(truth) + 1)), count / len(truth)
     # The same entries word by word, to add up what all texts say about a word.

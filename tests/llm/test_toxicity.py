@@ -1,9 +1,11 @@
 import os
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.llm.toxicity import fit_chain
+from quarry.llm.toxicity import fit_chain, fit_linear
 from tests.conftest import data_root
 from tests.llm.rows import SCHEMA, documents, odd_texts
 
@@ -37,3 +39,14 @@ def test_odd_rows_and_missing_labels(spark):
     assert max(got[i] for i in range(9)) < 0.5
     for d, l in ((docs, labels.limit(0)), (spark.createDataFrame([], SCHEMA), labels)):
         assert fit_chain(d, l, ("quality", "toxic")).score(d).filter("p_toxic > 0").count() == 0
+
+
+def test_a_fit_holds_few_copies_of_the_terms():
+    rng = np.random.default_rng(1)
+    terms = np.sort(rng.integers(0, 50_000, (4_000, 400)).astype(np.uint64), axis=1).ravel()
+    tracemalloc.start()
+    try:
+        fit_linear(terms, np.arange(4_001) * 400, rng.normal(size=(4_000, 2)), (np.arange(4_000) % 2).astype(float))
+        assert tracemalloc.get_traced_memory()[1] < 3.5 * terms.nbytes
+    finally:
+        tracemalloc.stop()
