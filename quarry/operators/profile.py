@@ -3,6 +3,8 @@ aggregate passes with map-side partial aggregation."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -144,25 +146,24 @@ def correlations_with(df: DataFrame, cols: list[str], target: str) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "column string, ord int, n long, r double")
 
 
+def level_counts(df: DataFrame) -> DataFrame:
+    """Per column, by its place from 0: rows, nulls, literal 'NA' texts and distinct values.
+
+    Every column is read and counted by itself, so that a task holds distinct values of one column
+    instead of every row once for each column."""
+    def counts(i: int, f) -> DataFrame:
+        c = F.col(f"`{f.name}`")
+        na = F.count_if(c == F.lit("NA")) if f.dataType.simpleString() == "string" else F.lit(0).cast("long")
+        return df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(c.isNull()).alias("n_null"), na.alias("n_na_text"),
+                      F.count_distinct(c).alias("n_distinct")).select(F.lit(i).alias("place"), "*")
+
+    return reduce(DataFrame.unionAll, [counts(i, f) for i, f in enumerate(df.schema.fields)])
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: rows, SQL nulls, literal 'NA' texts, missing share and distinct values."""
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"z{i}"))
-        if f.dataType.simpleString() == "string":
-            aggs.append(F.count_if(c == F.lit("NA")).alias(f"a{i}"))
-        else:
-            aggs.append(F.lit(0).cast("long").alias(f"a{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
-    row = df.agg(*aggs)
-    items = F.array(*[
-        F.struct(F.lit(f.name).alias("column"), F.col(f"z{i}").cast("long").alias("n_null"),
-                 F.col(f"a{i}").cast("long").alias("n_na_text"), F.col(f"d{i}").cast("long").alias("n_distinct"))
-        for i, f in enumerate(fields)
-    ])
-    out = row.select(F.col("_rows").cast("long").alias("n_rows"), F.explode(items).alias("_p")).select("n_rows", "_p.*")
+    names = F.array(*[F.lit(c) for c in df.columns])
+    out = level_counts(df).withColumn("column", names[F.col("place")])
     share = (F.col("n_null") + F.col("n_na_text")) / F.col("n_rows")
     return out.select("column", "n_rows", "n_null", "n_na_text",
                       F.when(F.col("n_rows") > 0, share).alias("missing_share"), "n_distinct")
@@ -172,13 +173,6 @@ def schema_report(df: DataFrame, rejects: tuple[str, ...] = ("id",), target: str
                   min_interval: int = 20, max_levels: int = 20, max_missing: float = 0.5) -> DataFrame:
     """Position, type, kind, counts, measurement level and modelling role of every column."""
     numeric = {"tinyint", "smallint", "int", "bigint", "float", "double"}
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"z{i}"))
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"d{i}"))
-    row = df.agg(*aggs)
-
     def kind(f):
         t = f.dataType.simpleString()
         if t in numeric or t.startswith("decimal"):
@@ -187,13 +181,11 @@ def schema_report(df: DataFrame, rejects: tuple[str, ...] = ("id",), target: str
             return "categorical"
         return "other"
 
-    items = F.array(*[
-        F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column"),
-                 F.lit(f.dataType.simpleString()).alias("data_type"), F.lit(kind(f)).alias("kind"),
-                 F.col(f"z{i}").cast("long").alias("n_missing"), F.col(f"d{i}").cast("long").alias("n_levels"))
-        for i, f in enumerate(fields)
-    ])
-    out = row.select(F.col("_rows").cast("long").alias("n_rows"), F.explode(items).alias("_p")).select("n_rows", "_p.*")
+    known = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column"),
+                               F.lit(f.dataType.simpleString()).alias("data_type"), F.lit(kind(f)).alias("kind"))
+                      for i, f in enumerate(df.schema.fields)])
+    out = level_counts(df).withColumn("_known", known[F.col("place")]) \
+        .select("_known.*", "n_rows", F.col("n_null").alias("n_missing"), F.col("n_distinct").alias("n_levels"))
     lv = (F.when(F.col("n_levels") <= 1, "unary")
           .when(F.col("n_levels") == 2, "binary")
           .when((F.col("kind") == "numeric") & (F.col("n_levels") >= min_interval), "interval")
