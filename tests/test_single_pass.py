@@ -1,8 +1,33 @@
 """Jobs that read their input many times compute it once, and reports hold one column at a time."""
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from quarry.operators import profile
+from quarry.operators import decompose, profile
+
+
+def counted(spark, frame: pd.DataFrame):
+    """The rows, and a count of how often one of them was computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for b in batches:
+            seen.add(len(b))
+            yield b
+
+    rows = spark.createDataFrame(frame)
+    return rows.mapInPandas(count, rows.schema), seen
+
+
+def test_independent_components_compute_their_input_once(spark):
+    rng = np.random.default_rng(1)
+    df, seen = counted(spark, pd.DataFrame(rng.uniform(size=(400, 3)) @ rng.normal(size=(3, 3)), columns=["a", "b", "c"]))
+    matrix, shift = decompose.fast_ica(df, ["a", "b", "c"], 2)
+    assert seen.value == 400
+    x = df.toPandas().to_numpy()
+    np.testing.assert_allclose(shift, x.mean(axis=0))
+    np.testing.assert_allclose(np.cov((x - shift) @ matrix, rowvar=False, ddof=0), np.eye(2), atol=1e-6)
 
 
 @pytest.mark.parametrize("report", [profile.schema_report, profile.column_profile])
