@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from quarry.operators import decompose, profile
+from quarry.plans import loan_models
 
 
 def counted(spark, frame: pd.DataFrame):
@@ -54,3 +55,8 @@ def test_columns_are_counted_one_by_one(spark, capsys, report):
     assert "Expand" not in capsys.readouterr().out
     counts = ["column", "n_rows", "n_missing", "n_levels"] if "n_levels" in got.columns else ["column", "n_rows", "n_null", "n_distinct"]
     assert sorted(map(tuple, got.select(counts).collect())) == [("a.b", 3, 1, 2), ("c", 3, 1, 1), ("id", 3, 0, 2)]
+
+
+def test_tree_imputation_needs_no_join(spark, small_dir, capsys):
+    loan_models.impute_tree(spark, small_dir).explain()
+    assert "Join" not in capsys.readouterr().out
