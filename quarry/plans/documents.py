@@ -14,6 +14,8 @@ from quarry.operators.word_vectors import word_vectors
 from quarry.sources.tables import read_table
 
 TERM_PATTERN = r"[\p{L}\p{Nd}]+"
+# Parts of the documents, a power of two.
+DOCUMENT_PARTS = 16
 
 
 def tokens(text: Column) -> Column:
@@ -38,13 +40,21 @@ TERM_COUNTS_SQL = (
 
 
 def text_features(spark: SparkSession, data_dir: str, min_df: int = 2) -> DataFrame:
-    """TF-IDF with idf = ln((N + 1) / (df + 1)); terms in fewer than `min_df` documents dropped."""
+    """TF-IDF with idf = ln((N + 1) / (df + 1)); terms in fewer than `min_df` documents dropped.
+
+    Occurrences are shuffled once, by term and part of the documents, which serves the counts per
+    document as well as those per term. The parts spread a very frequent term over several tasks.
+    """
     docs = documents(spark, data_dir)
     n_docs = docs.count()
-    tf = term_counts(spark, data_dir).withColumnRenamed("n", "tf")
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df)
+    terms = (docs.select("doc_id", F.explode(tokens(F.col("text"))).alias("term"))
+             .withColumn("part", F.hash("doc_id").bitwiseAND(F.lit(DOCUMENT_PARTS - 1))).repartition("term", "part"))
+    tf = terms.groupBy("term", "part", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
+    df = (tf.groupBy("term", "part").agg(F.count(F.lit(1)).alias("n"))
+          .groupBy("term").agg(F.sum("n").alias("df"), F.collect_list("part").alias("parts"))
+          .where(F.col("df") >= min_df).select("term", "df", F.explode("parts").alias("part")))
     idf = F.log(F.lit(float(n_docs + 1)) / (F.col("df") + F.lit(1)).cast("double"))
-    return tf.join(df, "term").select("doc_id", "term", "tf", "df", (F.col("tf") * idf).alias("tfidf"))
+    return tf.join(df, ["term", "part"]).select("doc_id", "term", "tf", "df", (F.col("tf") * idf).alias("tfidf"))
 
 
 TEXT_FEATURES_SQL = (
