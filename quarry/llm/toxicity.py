@@ -12,13 +12,15 @@ models of all folds side by side; the texts to be judged are scored by all tasks
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.quality import measures
-from quarry.llm.words import LETTERS_DIGITS, map_texts, word_hashes
+from quarry.llm.words import LETTERS_DIGITS, frugal, map_texts, word_hashes
 from quarry.session import saved
 
 FOLDS = 3
@@ -31,6 +33,8 @@ PENALTY = 0.002
 STEPS = 120
 # Words are scaled by their spread, but as if this share of the texts had them at least, so that rare ones need more proof.
 LEAST_SHARE = 0.001
+# Terms that are handled at a time, so that what is computed from them stays small beside their numbers.
+SLICE = 1 << 18
 
 
 def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,12 +49,16 @@ def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return terms[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
-def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The sums of the runs of values between the offsets; empty runs are 0."""
-    full = np.flatnonzero(np.diff(offsets))
-    total = np.zeros(len(offsets) - 1)
-    if len(full):
-        total[full] = np.add.reduceat(values, offsets[full])
+def _sums(values: np.ndarray, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sums of `values[places]` over the runs of places between the offsets; empty runs are 0."""
+    total, at = np.zeros(len(offsets) - 1), 0
+    while at < len(total):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + SLICE, "right")) - 1)
+        runs = offsets[at:end + 1]
+        full = np.flatnonzero(np.diff(runs))
+        if len(full):
+            total[at + full] = np.add.reduceat(values[places[runs[0]:runs[-1]]], runs[full] - runs[0])
+        at = end
     return total
 
 
@@ -64,32 +72,55 @@ class LinearModel:
         score = np.full(len(offsets) - 1, self.constant) + more @ self.more
         if len(self.terms):
             at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-            score += _sums(np.where(self.terms[at] == terms, self.weights[at], 0.0), offsets)
+            score += _sums(np.append(self.weights, 0.0), np.where(self.terms[at] == terms, at, len(self.terms)), offsets)
         return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
 
 
-def _numbered(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct terms, sorted, how often each occurs, and the place of every term in them. As `np.unique`
-    gives them, but without its several copies of all terms, which are most of what a fit holds."""
-    known, count = np.unique(terms, return_counts=True)
-    place = np.empty(len(terms), np.int32)
-    for at in range(0, len(terms), 1 << 18):
-        place[at:at + (1 << 18)] = np.searchsorted(known, terms[at:at + (1 << 18)])
-    return known, count, place
+def _numbered(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms of all parts, sorted, and the place of every term in them. Each part is numbered
+    by itself at first, so that never more than one is held beside the numbers, which take half the room."""
+    own, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+    for part in parts:
+        for at in range(0, len(part), SLICE):
+            known, place = np.unique(part[at:at + SLICE], return_inverse=True)
+            own.append(known)
+            places.append(place.astype(np.int32))
+    known = np.unique(np.concatenate(own))
+    for i, terms in enumerate(own):
+        places[i] = np.searchsorted(known, terms).astype(np.int32)[places[i]]
+    return known, np.concatenate(places)
+
+
+def _by_word(column: np.ndarray, offsets: np.ndarray, word_offsets: np.ndarray, parts: int = 8) -> np.ndarray:
+    """The texts that have each word, in order, some words at a time; `column` has the words of each text."""
+    found = np.empty(len(column), np.int32)
+    cuts = np.unique(np.searchsorted(word_offsets, np.linspace(0, len(column), parts + 1)))
+    for a, b in zip(cuts, cuts[1:]):
+        here = np.flatnonzero((column >= a) & (column < b))
+        text = np.searchsorted(offsets, here, "right") - 1
+        found[word_offsets[a]:word_offsets[b]] = text[np.argsort(column[here], kind="stable")]
+    return found
 
 
 def fit_linear(terms: np.ndarray, offsets: np.ndarray, more: np.ndarray, truth: np.ndarray) -> LinearModel:
-    """Logistic regression with an L1 penalty by accelerated proximal steps. Inputs are scaled by their spread,
-    so that the penalty treats rare and common words alike."""
-    known, count, column = _numbered(terms)
+    """Logistic regression with an L1 penalty on the terms of texts and further inputs."""
+    return _fit_numbered(*_numbered([terms]), offsets, more, truth)
+
+
+def _fit_numbered(known: np.ndarray, column: np.ndarray, offsets: np.ndarray, more: np.ndarray, truth: np.ndarray) -> LinearModel:
+    """As `fit_linear`, for terms given by their places in `known`, by accelerated proximal steps. Inputs are
+    scaled by their spread, so that the penalty treats rare and common words alike."""
+    parts = [column[at:at + SLICE] for at in range(0, len(column), SLICE)]
+    count = sum((np.bincount(part, minlength=len(known)) for part in parts), np.zeros(len(known), int))
     kept = count >= LEAST_TEXTS
-    used = kept[column]
-    row = np.repeat(np.arange(len(truth), dtype=np.int32), np.diff(offsets))[used]
-    column = (np.cumsum(kept, dtype=np.int32) - 1)[column[used]]
+    offsets = np.concatenate([[0], np.cumsum(_sums(kept.astype(float), column, offsets).astype(int))])
+    number = np.cumsum(kept, dtype=np.int32) - 1
+    column = np.concatenate([np.zeros(0, np.int32), *[number[part[kept[part]]] for part in parts]])
     known, count = known[kept], count[kept]
-    offsets, share = np.searchsorted(row, np.arange(len(truth) + 1)), count / len(truth)
+    share = count / len(truth)
     # The same entries word by word, to add up what all texts say about a word.
-    by_word, word_offsets = row[np.argsort(column, kind="stable")], np.concatenate([[0], np.cumsum(count)])
+    word_offsets = np.concatenate([[0], np.cumsum(count)])
+    by_word = _by_word(column, offsets, word_offsets)
     scale = 1 / np.sqrt(np.maximum(share * (1 - share), LEAST_SHARE))
     more_scale = 1 / np.maximum(more.std(axis=0), 1e-6)
     n_words = len(known)
@@ -97,10 +128,10 @@ def fit_linear(terms: np.ndarray, offsets: np.ndarray, more: np.ndarray, truth:
     def times(w: np.ndarray) -> np.ndarray:
         """Centred and scaled inputs times the weights."""
         scaled = w[:n_words] * scale
-        return _sums(scaled[column], offsets) - share @ scaled + (more - more.mean(axis=0)) @ (w[n_words:] * more_scale)
+        return _sums(scaled, column, offsets) - share @ scaled + (more - more.mean(axis=0)) @ (w[n_words:] * more_scale)
 
     def slopes(r: np.ndarray) -> np.ndarray:
-        return np.concatenate([(_sums(r[by_word], word_offsets) - share * r.sum()) * scale,
+        return np.concatenate([(_sums(r, by_word, word_offsets) - share * r.sum()) * scale,
                                (more - more.mean(axis=0)).T @ r * more_scale]) / len(truth)
 
     # The greatest curvature, by power iteration, bounds the step.
@@ -154,26 +185,38 @@ def _fit_parts(rows: DataFrame, i: int, n_folds: int) -> tuple[LinearModel, dict
 
     Returns the model of all rows, and the probability of each row's text by the model that had not seen it.
     """
-    def fit(table: pa.Table) -> pa.Table:
-        # One of the copies, in an order that no task can change.
-        table = table.sort_by("key")
-        part, fold = table["part"][0].as_py(), table["fold"].to_numpy()
-        terms = table["terms"].combine_chunks()
-        offsets = np.concatenate([[0], np.cumsum(terms.value_lengths().to_numpy())])
-        terms = terms.flatten().to_numpy().view(np.uint64)
-        given = np.stack(table["given"].to_numpy())
-        truth = np.stack(table["truth"].to_numpy())[:, i]
-        seen = fold != part
-        inside = np.repeat(seen, np.diff(offsets))
-        model = fit_linear(terms[inside], np.concatenate([[0], np.cumsum(np.diff(offsets)[seen])]), given[seen], truth[seen])
-        out = model.probability(terms, offsets, given)[~seen]
-        return pa.table({"part": pa.array([part], pa.int32()), "terms": pa.array([model.terms.view(np.int64)]), "weights": pa.array([model.weights]),
-                         "more": pa.array([model.more], pa.list_(pa.float64())), "constant": [model.constant],
-                         "keys": pa.array([table["key"].to_numpy()[~seen]], pa.list_(pa.int64())), "out": pa.array([out], pa.list_(pa.float64()))})
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = []
+
+        def terms() -> Iterator[np.ndarray]:
+            for b in batches:
+                # Copies, as a column would keep its whole batch.
+                found.append([np.array(b.column(c).to_numpy()) for c in ("part", "key", "fold")]
+                             + [b.column("terms").value_lengths().to_numpy()]
+                             + [np.stack(b.column(c).to_numpy(zero_copy_only=False)) for c in ("given", "truth")])
+                yield b.column("terms").flatten().to_numpy().view(np.uint64)
+
+        known, column = _numbered(terms())
+        part, key, fold, size, given, truth = (np.concatenate(c) for c in zip(*found))
+        # In an order that no task can change.
+        order, ends = np.argsort(key), np.cumsum(size)
+
+        def some(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return (np.concatenate([np.zeros(0, np.int32), *[column[ends[r] - size[r]:ends[r]] for r in rows]]),
+                    np.concatenate([[0], np.cumsum(size[rows])]))
+
+        seen, unseen = order[fold[order] != part[0]], order[fold[order] == part[0]]
+        model = _fit_numbered(known, *some(seen), given[seen], truth[seen, i])
+        places, offsets = some(unseen)
+        out = model.probability(known[places], offsets, given[unseen])
+        yield pa.RecordBatch.from_pydict({
+            "part": pa.array(part[:1], pa.int32()), "terms": pa.array([model.terms.view(np.int64)]), "weights": pa.array([model.weights]),
+            "more": pa.array([model.more], pa.list_(pa.float64())), "constant": [model.constant],
+            "keys": pa.array([key[unseen]], pa.list_(pa.int64())), "out": pa.array([out], pa.list_(pa.float64()))})
 
     kinds = ("part int, terms array<long>, weights array<double>, more array<double>, constant double, keys array<long>, out array<double>")
     parts = rows.withColumn("part", F.explode(F.array(*[F.lit(k) for k in range(-1, n_folds)])))
-    fits = sorted(parts.groupBy("part").applyInArrow(fit, kinds).collect())
+    fits = sorted(parts.groupBy("part").applyInArrow(frugal(fit), kinds).collect())
     first = fits[0]
     model = LinearModel(np.array(first["terms"], np.int64).view(np.uint64), np.array(first["weights"], float),
                         np.array(first["more"], float), first["constant"])

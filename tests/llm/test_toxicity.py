@@ -50,3 +50,15 @@ def test_a_fit_holds_few_copies_of_the_terms():
         assert tracemalloc.get_traced_memory()[1] < 3.5 * terms.nbytes
     finally:
         tracemalloc.stop()
+
+
+def test_a_fit_holds_the_numbers_of_terms_not_the_terms():
+    rng = np.random.default_rng(1)
+    terms = np.sort(rng.integers(0, 50_000, (12_000, 400)).astype(np.uint64) << np.uint64(40), axis=1)
+    more, truth = rng.normal(size=(12_000, 2)), (np.arange(12_000) % 2).astype(float)
+    tracemalloc.start()
+    try:
+        fit_linear(terms.ravel(), np.arange(12_001) * 400, more, truth)
+        assert tracemalloc.get_traced_memory()[1] < 2.5 * terms.nbytes
+    finally:
+        tracemalloc.stop()
